@@ -109,6 +109,26 @@ UPLOAD_ERRORS_SCHEMA = T.StructType([
     T.StructField("raw_data", T.StringType()),
 ])
 
+UPLOAD_LEDGER_SCHEMA = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("business_id", T.LongType()),
+    T.StructField("dataset_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("cleared", T.BooleanType()),
+    T.StructField("total_rows", T.LongType()),
+    T.StructField("inserted_rows", T.LongType()),
+    T.StructField("failed_rows", T.LongType()),
+    T.StructField("first_dataset_id", T.LongType()),
+])
+
+TOMBSTONES_SCHEMA = T.StructType([
+    T.StructField("business_id", T.LongType()),
+    T.StructField("dataset_id", T.LongType()),
+    T.StructField("below_dataset_id", T.LongType()),
+    T.StructField("by_upload_id", T.LongType()),
+])
+
 SCHEMAS = {
     "order_lines": ORDER_LINES_SCHEMA,
     "users": USERS_SCHEMA,
@@ -119,8 +139,12 @@ SCHEMAS = {
     "upload_lines": UPLOAD_LINES_SCHEMA,
     "scenario_levers": SCENARIO_LEVERS_SCHEMA,
     "upload_errors": UPLOAD_ERRORS_SCHEMA,
+    "upload_ledger": UPLOAD_LEDGER_SCHEMA,
+    "tombstones": TOMBSTONES_SCHEMA,
 }
 
+FACT_TABLES = ("users", "products", "order_lines")
+
 
 def table_path(root: str, name: str) -> str | None:
     """Locate a table under ``root`` as ``name.parquet`` or ``name/``."""
@@ -157,9 +181,44 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            if name in FACT_TABLES:
+                df = self._visible(df)
+            self._cache[name] = df
         return self._cache[name]
 
+    def _visible(self, df: DataFrame) -> DataFrame:
+        """Hide rows of cleared or not yet committed uploads.
+
+        Uploads append rows before they are recorded in ``upload_ledger``;
+        until then (or if a load failed half way) their rows stay hidden.
+        ``tombstones`` hide a tenant's rows replaced by a later upload. Both
+        tables are tiny and absent from stores that were never loaded into.
+        """
+        ledger_path = table_path(self.root, "upload_ledger")
+        tomb_path = table_path(self.root, "tombstones")
+        if ledger_path is None and tomb_path is None:
+            return df
+        from pyspark.sql import functions as F
+        if ledger_path is not None:
+            ledger = read_table(self.spark, self.root, "upload_ledger")
+            first = ledger.select(F.min("first_dataset_id")).scalar()
+            committed = ledger.select("business_id", "dataset_id").where(F.col("dataset_id").isNotNull())
+            df = (df.join(committed.withColumn("_committed", F.lit(True)),
+                          ["business_id", "dataset_id"], "left")
+                  .where(F.col("_committed").isNotNull() | (F.col("dataset_id") < first)
+                         | first.isNull())
+                  .drop("_committed"))
+        if tomb_path is not None:
+            tomb = read_table(self.spark, self.root, "tombstones")
+            below = tomb.groupBy("business_id").agg(F.max("below_dataset_id").alias("_below"))
+            points = tomb.where(F.col("dataset_id").isNotNull()).select("business_id", "dataset_id")
+            df = (df.join(below, "business_id", "left")
+                  .where(F.col("_below").isNull() | (F.col("dataset_id") >= F.col("_below")))
+                  .drop("_below")
+                  .join(points, ["business_id", "dataset_id"], "left_anti"))
+        return df
+
     @property
     def order_lines(self) -> DataFrame:
         return self.table("order_lines")
