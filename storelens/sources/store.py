@@ -257,3 +257,9 @@ class Store:
         other._cache.update(self._cache)
         other._cache["datasets"] = datasets
         return other
+
+
+# Column layout of order-detail exports.
+ORDER_DETAILS_COLUMNS = ("user_id string, product_id string, Date date, Quantity int, "
+                         "Total_Revenue decimal(18,4), Payment_Method string, Customer string, "
+                         "Country string, Gender string, Age int, Product string, Category string")
