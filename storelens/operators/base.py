@@ -68,8 +68,9 @@ def active_datasets(store: Store, business_id: int | None) -> DataFrame:
     ds = store.datasets
     if business_id is not None:
         ds = ds.where(F.col("business_id") == F.lit(business_id))
+    # Registry ids are unique, and a semi join needs no de-duplication anyway.
     return ds.where(is_active(F.col("is_deleted"))).select(
-        "business_id", F.col("id").alias("dataset_id")).distinct()
+        "business_id", F.col("id").alias("dataset_id"))
 
 
 def active_lines(store: Store, business_id: int | None) -> DataFrame:
