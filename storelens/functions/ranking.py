@@ -68,7 +68,14 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         order.append(F.col(tie_col).asc())
     ranked = positions(df.select(*group_cols, value_col, *([tie_col] if tie_col else [])),
                        group_cols, order, name="_pos")
-    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+    return quantiles_of_ranked(ranked, group_cols, value_col, "_pos", probs, value_type)
+
+
+def quantiles_of_ranked(ranked: DataFrame, group_cols: Sequence[str], value_col: str,
+                        pos_col: str, probs: Sequence[float],
+                        value_type: T.DataType | None = None) -> DataFrame:
+    """Interpolated percentiles from rows already numbered 1..n by value within each group."""
+    counts = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
     probs_df = counts.select(
         *group_cols, "n",
         F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"))
@@ -79,13 +86,12 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         (F.floor(h) + 1).cast("long").alias("_lo"),
         (F.ceil(h) + 1).cast("long").alias("_hi"),
         (h - F.floor(h)).cast(T.DecimalType(20, 10)).alias("_frac"))
-    vals = ranked.select(*group_cols, F.col("_pos"), F.col(value_col).alias("_v"))
+    vals = ranked.select(*group_cols, F.col(pos_col).alias("_pos"), F.col(value_col).alias("_v"))
     lo = vals.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
     hi = vals.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
     both = wanted.join(lo, [*group_cols, "_lo"], "left").join(hi, [*group_cols, "_hi"], "left")
     vt = value_type or T.DecimalType(38, 10)
     q = (F.col("_vlo").cast(vt) + F.col("_frac").cast(vt) * (F.col("_vhi").cast(vt) - F.col("_vlo").cast(vt)))
     pairs = both.select(*group_cols, "n", "_i", q.cast(vt).alias("_qv"))
-    out = pairs.groupBy(*group_cols, "n").agg(
+    return pairs.groupBy(*group_cols, "n").agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_qv"))).alias(f"q{i}") for i in range(len(probs))])
-    return out

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions.columns import MONEY_2DP, MONEY_SUM
-from storelens.functions.ranking import exact_quantiles, positions
+from storelens.functions.ranking import positions, quantiles_of_ranked
 from storelens.operators.base import BASE_CTES as _CTES
 from storelens.operators.base import (
     Filters, active_lines, filtered_order_lines, resolved_products, resolved_users,
@@ -42,14 +42,27 @@ def _bin(value: str, prefix: str) -> F.Column:
 
 
 def rfm_from_customers(cust: DataFrame) -> DataFrame:
-    """Score per-customer ``business_id, user_id, last, frequency, monetary`` by tenant quartiles."""
+    """Score per-customer ``business_id, user_id, last, frequency, monetary`` by tenant quartiles.
+
+    The three measures are stacked into one column and numbered in a single
+    range-partitioned sort per (tenant, measure): recency and monetary
+    positions give their quartile edges, and frequency positions (ties by
+    user_id) are the frequency ranks themselves.
+    """
     today = cust.groupBy("business_id").agg(F.max("last").alias("_today"))
     cust = cust.join(today, "business_id", "inner").withColumn(
         "recency", F.datediff(F.col("_today"), F.col("last")).cast("int")).drop("_today")
-    rec = exact_quantiles(cust, ["business_id"], "recency", QUARTILES, tie_col="user_id",
-                          value_type=EDGE_TYPE)
-    mon = exact_quantiles(cust, ["business_id"], "monetary", QUARTILES, tie_col="user_id",
-                          value_type=EDGE_TYPE)
+    stacked = cust.select("business_id", "user_id", F.explode(F.array(
+        F.struct(F.lit("r").alias("measure"), F.col("recency").cast(EDGE_TYPE).alias("v")),
+        F.struct(F.lit("f").alias("measure"), F.col("frequency").cast(EDGE_TYPE).alias("v")),
+        F.struct(F.lit("m").alias("measure"), F.col("monetary").cast(EDGE_TYPE).alias("v")),
+    )).alias("_s")).select("business_id", "user_id", "_s.measure", "_s.v")
+    ranked = positions(stacked, ["business_id", "measure"], [F.col("v").asc(), F.col("user_id").asc()],
+                       name="_pos")
+    q = quantiles_of_ranked(ranked.where(F.col("measure") != "f"), ["business_id", "measure"], "v",
+                            "_pos", QUARTILES, EDGE_TYPE)
+    rec = q.where(F.col("measure") == "r")
+    mon = q.where(F.col("measure") == "m")
     edges = (rec.select("business_id", "n", *[F.col(f"q{i}").alias(f"r{i}") for i in range(5)])
              .join(mon.select("business_id", *[F.col(f"q{i}").alias(f"m{i}") for i in range(5)]),
                    "business_id", "inner"))
@@ -59,12 +72,12 @@ def rfm_from_customers(cust: DataFrame) -> DataFrame:
             ok = F.col(f"{p}{i}") < F.col(f"{p}{i + 1}")
             distinct = ok if distinct is None else distinct & ok
     edges = edges.withColumn("_valid", (F.col("n") >= 2) & distinct)
-    ranked = positions(cust, ["business_id"],
-                       [F.col("frequency").asc(), F.col("user_id").asc()], name="_frank")
+    franks = ranked.where(F.col("measure") == "f").select("business_id", "user_id",
+                                                          F.col("_pos").alias("_frank"))
     # Inner edges of ranks 1..n: 1 + (n - 1) p.
     for i, p in ((1, 0.25), (2, 0.5), (3, 0.75)):
         edges = edges.withColumn(f"f{i}", (F.lit(1) + (F.col("n") - 1) * F.lit(p)).cast(EDGE_TYPE))
-    j = ranked.join(edges, "business_id", "inner")
+    j = cust.join(franks, ["business_id", "user_id"], "inner").join(edges, "business_id", "inner")
     r = F.when(F.col("_valid"), F.lit(5) - _bin("recency", "r"))
     fs = F.when(F.col("_valid"), _bin("_frank", "f"))
     ms = F.when(F.col("_valid"), _bin("monetary", "m"))
