@@ -10,6 +10,7 @@ instead of once per section.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +31,20 @@ def snapshot(store: Store, business_id: int) -> Store:
     return snap
 
 
-def _top(n: int, rank_col: str | None = None) -> Callable[[DataFrame], DataFrame]:
-    def take(df: DataFrame) -> DataFrame:
-        return df.where(F.col(rank_col) <= n) if rank_col else df.limit(n)
-    return take
+Section = tuple[str, Callable[[], DataFrame]]
 
 
-def _write_sections(spark: SparkSession, sections: list[tuple[str, DataFrame]], out_dir: str,
-                    label: str) -> DataFrame:
-    rows = []
-    for name, df in sections:
+def _write_sections(spark: SparkSession, sections: list[Section], out_dir: str,
+                    label: str, parallelism: int = 4) -> DataFrame:
+    """Build and write every section as its own table; sections run as concurrent jobs."""
+    def write(item: Section) -> tuple[str, int]:
+        name, build = item
         path = f"{out_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        rows.append((name, spark.read.parquet(path).count()))
+        build().write.mode("errorifexists").parquet(path)
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(write, sections))
     return spark.createDataFrame(rows, f"{label} string, rows long")
 
 
@@ -50,22 +52,23 @@ def report_tables(store: Store, filters: Filters, out_dir: str) -> DataFrame:
     """Write the tenant's report, one table per section, and return the manifest."""
     snap = snapshot(store, filters.business_id)
     f = filters
-    sections = [
-        ("kpis", sales.kpi_label(sales.kpis(snap, f))),
-        ("monthly_trend", sales.monthly_trend(snap, f)),
-        ("age_top_products", sales.age_top_products(snap, f, top=2)),
-        ("category_sales", sales.category_sales(snap, f).limit(4)),
-        ("payment_mix", sales.payment_mix(snap, f).limit(4)),
-        ("rfm_top_customers", customers.rfm_top_customers(snap, f, limit=4)),
-        ("winback_offers", customers.winback_offers(snap, f).limit(4)),
-        ("top_rules", baskets.top_rules(snap, f, limit=4)),
-        ("restock_plan", inventory.restock_plan(snap, f, limit=4)),
-        ("ltv_predictions", ltv.ltv_predictions(snap, f).limit(4)),
-        ("growth_advice", inventory.growth_advice(snap, f, limit=5)),
-        ("seasonal_top_products", sales.seasonal_top_products(snap, f)),
-        ("svd_personas", similarity.svd_personas(snap, f)),
-        ("ltv_metrics", ltv.ltv_metrics(snap, f)),
-        ("revenue_forecast", sales.revenue_forecast(snap, f)),
+    rules = cut(baskets.top_rules(snap, f))
+    sections: list[Section] = [
+        ("kpis", lambda: sales.kpi_label(sales.kpis(snap, f))),
+        ("monthly_trend", lambda: sales.monthly_trend(snap, f)),
+        ("age_top_products", lambda: sales.age_top_products(snap, f, top=2)),
+        ("category_sales", lambda: sales.category_sales(snap, f).limit(4)),
+        ("payment_mix", lambda: sales.payment_mix(snap, f).limit(4)),
+        ("rfm_top_customers", lambda: customers.rfm_top_customers(snap, f, limit=4)),
+        ("winback_offers", lambda: customers.winback_offers(snap, f, rules=rules).limit(4)),
+        ("top_rules", lambda: rules.where(F.col("rank") <= 4)),
+        ("restock_plan", lambda: inventory.restock_plan(snap, f, limit=4)),
+        ("ltv_predictions", lambda: ltv.ltv_predictions(snap, f).limit(4)),
+        ("growth_advice", lambda: inventory.growth_advice(snap, f, limit=5)),
+        ("seasonal_top_products", lambda: sales.seasonal_top_products(snap, f)),
+        ("svd_personas", lambda: similarity.svd_personas(snap, f)),
+        ("ltv_metrics", lambda: ltv.ltv_metrics(snap, f)),
+        ("revenue_forecast", lambda: sales.revenue_forecast(snap, f)),
     ]
     return _write_sections(store.spark, sections, out_dir, "section")
 
@@ -75,29 +78,29 @@ def tenant_dashboard(store: Store, filters: Filters, out_dir: str) -> DataFrame:
     snap = snapshot(store, filters.business_id)
     f = filters
     rules = cut(baskets.top_rules(snap, f))
-    panels = [
-        ("kpis", sales.kpis(snap, f)),
-        ("date_range", sales.date_range(snap, f)),
-        ("monthly_trend", sales.monthly_trend(snap, f)),
-        ("top_products", sales.top_products(snap, f)),
-        ("category_sales", sales.category_sales(snap, f)),
-        ("payment_mix", sales.payment_mix(snap, f)),
-        ("country_sales", sales.country_sales(snap, f)),
-        ("age_sales", sales.age_sales(snap, f)),
-        ("age_top_products", sales.age_top_products(snap, f)),
-        ("seasonal_top_products", sales.seasonal_top_products(snap, f)),
-        ("segment_totals", sales.segment_totals(snap, f)),
-        ("rfm_top_customers", customers.rfm_top_customers(snap, f)),
-        ("churn_risk", customers.churn_risk(snap, f)),
-        ("winback_offers", customers.winback_offers(snap, f, rules=rules)),
-        ("top_rules", rules),
-        ("rule_buyers", baskets.rule_buyers(snap, f, rules=rules)),
-        ("customer_similarity", similarity.customer_similarity(snap, f)),
-        ("svd_personas", similarity.svd_personas(snap, f)),
-        ("stock_status", inventory.stock_status(snap, f)),
-        ("restock_plan", inventory.restock_plan(snap, f)),
-        ("growth_advice", inventory.growth_advice(snap, f)),
-        ("ltv_predictions", ltv.ltv_predictions(snap, f)),
+    panels: list[Section] = [
+        ("kpis", lambda: sales.kpis(snap, f)),
+        ("date_range", lambda: sales.date_range(snap, f)),
+        ("monthly_trend", lambda: sales.monthly_trend(snap, f)),
+        ("top_products", lambda: sales.top_products(snap, f)),
+        ("category_sales", lambda: sales.category_sales(snap, f)),
+        ("payment_mix", lambda: sales.payment_mix(snap, f)),
+        ("country_sales", lambda: sales.country_sales(snap, f)),
+        ("age_sales", lambda: sales.age_sales(snap, f)),
+        ("age_top_products", lambda: sales.age_top_products(snap, f)),
+        ("seasonal_top_products", lambda: sales.seasonal_top_products(snap, f)),
+        ("segment_totals", lambda: sales.segment_totals(snap, f)),
+        ("rfm_top_customers", lambda: customers.rfm_top_customers(snap, f)),
+        ("churn_risk", lambda: customers.churn_risk(snap, f)),
+        ("winback_offers", lambda: customers.winback_offers(snap, f, rules=rules)),
+        ("top_rules", lambda: rules),
+        ("rule_buyers", lambda: baskets.rule_buyers(snap, f, rules=rules)),
+        ("customer_similarity", lambda: similarity.customer_similarity(snap, f)),
+        ("svd_personas", lambda: similarity.svd_personas(snap, f)),
+        ("stock_status", lambda: inventory.stock_status(snap, f)),
+        ("restock_plan", lambda: inventory.restock_plan(snap, f)),
+        ("growth_advice", lambda: inventory.growth_advice(snap, f)),
+        ("ltv_predictions", lambda: ltv.ltv_predictions(snap, f)),
     ]
     return _write_sections(store.spark, panels, out_dir, "panel")
 
