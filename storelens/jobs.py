@@ -322,6 +322,13 @@ def dataset_status(spark: SparkSession, store_dir: str, business_id: int = 1) ->
     return datasets.dataset_status(_open(spark, store_dir), business_id)
 
 
+def error_report(spark: SparkSession, store_dir: str, business_id: int = 1,
+                 dataset_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Rejected lines of one upload; written as one headed CSV file when ``out_dir`` is given."""
+    report = datasets.error_report(_open(spark, store_dir), business_id, dataset_id)
+    return datasets.write_error_report(report, out_dir) if out_dir else report
+
+
 def key_audit(spark: SparkSession, store_dir: str) -> DataFrame:
     return datasets.key_audit(_open(spark, store_dir))
 

@@ -155,6 +155,28 @@ def dataset_status(store: Store, business_id: int = 1) -> DataFrame:
             .drop("business_id").orderBy("id"))
 
 
+ERROR_REPORT_HEADINGS = {"table_name": "Table", "line_no": "Line", "error_message": "Error Message",
+                         "raw_data": "Raw Data"}
+
+
+def error_report(store: Store, business_id: int = 1, dataset_id: int | None = None) -> DataFrame:
+    """One upload's rejected lines under display headings (the tenant's newest upload by default)."""
+    errors = store.table("upload_errors").where(F.col("business_id") == F.lit(business_id))
+    if dataset_id is None:
+        target = errors.select(F.max("dataset_id")).scalar()
+    else:
+        target = F.lit(dataset_id)
+    return (errors.where(F.col("dataset_id") == target)
+            .orderBy("table_name", "line_no")
+            .select(*[F.col(c).alias(h) for c, h in ERROR_REPORT_HEADINGS.items()]))
+
+
+def write_error_report(report: DataFrame, out_dir: str) -> DataFrame:
+    """Write the report as one headed CSV file and return the written rows."""
+    report.coalesce(1).write.mode("errorifexists").option("header", True).csv(out_dir)
+    return report.sparkSession.read.option("header", True).csv(out_dir)
+
+
 CHECKS = ["users_key", "products_key", "order_lines_key", "lines_without_user",
           "lines_without_product", "rows_without_dataset"]
 
