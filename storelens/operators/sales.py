@@ -280,8 +280,6 @@ def kpi_label(kpi_df: DataFrame, threshold: float = 5000.0) -> DataFrame:
         "label", F.when(F.col("revenue") > threshold, F.lit("stable")).otherwise(F.lit("emerging")))
 
 
-MONEY_TYPES = (MONEY_SUM, MONEY_2DP)
-
 
 # Reference SQL (DuckDB dialect) for tenant 1 without filters.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import money_sum, month_text
 from storelens.sources import ingest
-from storelens.sources.store import ORDER_LINES_SCHEMA, UPLOAD_LINES_SCHEMA, Store, read_table
+from storelens.sources.store import ORDER_LINES_SCHEMA, UPLOAD_LINES_SCHEMA, Store
 from storelens.sources.uploads import FILES
 
 
@@ -150,6 +150,3 @@ def upload_stream_ingest(spark: SparkSession, arrivals_dir: str, store_dir: str,
     start_upload_stream(spark, arrivals_dir, store_dir, state_dir, max_files=max_files).awaitTermination()
     return ingest.upload_results(spark, store_dir)
 
-
-def ledger_of(spark: SparkSession, store_dir: str) -> DataFrame:
-    return read_table(spark, store_dir, "upload_ledger")
