@@ -31,3 +31,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_all_tenant_aggregates_are_partial(spark, sf001):
     plan = _plan(tenants.all_tenant_kpis(Store.open(spark, sf001)))
     assert "partial_sum" in plan
+
+
+@pytest.mark.parametrize("fn", [sales.age_top_products, sales.seasonal_top_products],
+                         ids=["age_top_products", "seasonal_top_products"])
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf001, fn):
+    plan = _plan(fn(Store.open(spark, sf001)))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
