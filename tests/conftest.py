@@ -10,16 +10,10 @@ import tempfile
 
 import pytest
 
+from helpers import data_root
 from storelens.session import build_session
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", "storelens-tests", shuffle_partitions=8,

@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
+
 from storelens.sources.store import SCHEMAS
 
 
+def data_root() -> str:
+    """The folder that holds the test tables."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def write_store(spark, root: str, **tables) -> str:
     """Write each ``name=[row tuples]`` as ``root/name.parquet`` with the stored schema."""
     for name, rows in tables.items():
