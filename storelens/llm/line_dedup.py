@@ -5,7 +5,7 @@ A line goes when an earlier line (by document id, then line number) is within
 equal ones, a line is cut into ``max_edits + 1`` segments: whatever the edits,
 one segment survives them. Segments are filed by line length, and each line
 looks up its own substrings at the few places where a surviving segment of an
-equally long or slightly shorter line can stand. The pairs found this way are
+equally long or slightly shorter line can stand. Lines that meet this way are
 verified with a bit-parallel edit distance that follows only the diagonals
 within ``max_edits`` of the main one.
 
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from storelens.llm.tables import stored
 
+FINE = 8  # finer segments per allowed edit, compared before the exact distance
+
 
 def within_edits(a: Column, b: Column, limit: int) -> Column:
     """True if two character arrays are within ``limit`` edits.
@@ -79,15 +81,21 @@ def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
     return start, F.floor(length * (i + 1) / parts).cast("int") - start
 
 
-def _keys(line: Column, length: Column, limit: int) -> tuple[Column, Column]:
-    """Hashes under which a line is filed, and hashes that it looks up."""
+def _keys(line: Column, length: Column, limit: int, parts: int) -> tuple[Column, Column]:
+    """Hashes of a line's ``parts`` segments, and hashes of where such segments of a near line can stand.
+
+    Near lines of at most this length share ``parts - limit`` of them or more.
+    With ``limit + 1`` segments, the one that survives cannot have moved by
+    all edits, so fewer places are enough to meet it once.
+    """
     own, sought = [], []
-    for i in range(limit + 1):
-        start, size = _segment(length, i, limit + 1)
+    for i in range(parts):
+        start, size = _segment(length, i, parts)
         own.append(F.xxhash64(F.lit(i), length, F.substr(line, start + 1, size)))
         for shorter in range(limit + 1):
-            start, size = _segment(length - shorter, i, limit + 1)
-            for shift in range(-((limit - shorter) // 2), (limit + shorter) // 2 + 1):
+            start, size = _segment(length - shorter, i, parts)
+            before, after = ((limit - shorter) // 2, (limit + shorter) // 2) if parts == limit + 1 else (limit, limit)
+            for shift in range(-before, after + 1):
                 sought.append(F.xxhash64(F.lit(i), length - shorter, F.substr(line, start + 1 + shift, size)))
     return F.array(*own), F.array(*sought)
 
@@ -99,28 +107,39 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Only lines of ``min_chars`` characters or more are compared.
     """
     length = F.length("line")
-    own, sought = _keys(F.col("line"), length, max_edits)
+    own, sought = _keys(F.col("line"), length, max_edits, max_edits + 1)
     lines = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("n", "line"))
              .where(length >= min_chars))
     distinct = stored(
         lines.select(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"),
                      F.struct("id", "n", own.alias("own"), sought.alias("sought")).alias("first"))
         .groupBy("h", "g").agg(F.min("first").alias("first")).select("first.*"), "lines")
-    filed = distinct.select(F.struct("id", "n").alias("a"), F.explode("own").alias("key"))
-    looked_up = distinct.select(F.struct("id", "n").alias("b"), F.explode("sought").alias("key"))
-    pairs = stored(filed.join(looked_up, "key").where("a <> b").select("a", "b").distinct(), "pairs")
-
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("x")).distinct()
+    place = F.struct("id", "n")
+    filed = distinct.select(place.alias("x"), F.explode("own").alias("key"))
+    looked_up = distinct.select(place.alias("x"), F.explode("sought").alias("key"))
+
+    # Most keys lead a line to itself alone. The others are kept with their lines, never as pairs.
+    used = filed.groupBy("key").agg(F.min("x").alias("low"), F.max("x").alias("high"))
+    meets = stored(looked_up.join(used, "key").where("low <> x or high <> x").select("key", "x"), "meets")
+    met = stored(filed.join(meets.select("key").distinct(), "key", "left_semi"), "met")
+    wanted = stored(meets.select("x").union(met.select("x")).distinct()
                     .groupBy("x.id").agg(F.collect_set("x.n").alias("ns")), "wanted")
-    chars = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id")
-             .select("id", F.explode("ns").alias("n"), "text")
-             .select(F.struct("id", "n").alias("x"),
-                     F.split(F.get(F.split("text", "\n"), F.col("n")), "").alias("chars")))
-    chars = stored(chars.dropDuplicates(["x"]), "chars")
-    near = (pairs.join(chars.select(F.col("x").alias("a"), F.col("chars").alias("ca")), "a")
-            .join(chars.select(F.col("x").alias("b"), F.col("chars").alias("cb")), "b")
-            .where(within_edits(F.col("ca"), F.col("cb"), max_edits))
-            .select(F.greatest("a", "b").alias("x")).distinct().select("x.id", "x.n"))
+    fine, fine_sought = _keys(F.col("line"), length, max_edits, FINE * max_edits)
+    texts = stored(
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id")
+        .select("id", F.explode("ns").alias("n"), "text")
+        .select(place.alias("x"), F.get(F.split("text", "\n"), F.col("n")).alias("line")).dropDuplicates(["x"])
+        .select("x", F.split("line", "").alias("chars"), fine.alias("fine"), fine_sought.alias("sought")), "texts")
+    a = met.join(texts, "x").select("key", *(F.col(c).alias(f"a_{c}") for c in ("x", "chars", "fine")))
+    b = meets.join(texts, "x").select("key", *(F.col(c).alias(f"b_{c}") for c in ("x", "chars", "sought")))
+    # Lines that share most of their finer segments are worth the exact distance.
+    near = ((F.size(F.array_intersect("a_fine", "b_sought")) >= (FINE - 1) * max_edits)
+            & within_edits(F.col("a_chars"), F.col("b_chars"), max_edits))
+    same = F.col("ka") == F.col("kb")
+    a, b = a.withColumnRenamed("key", "ka"), b.withColumnRenamed("key", "kb")
+    later = (b.join(a, same & (F.col("a_x") < F.col("b_x")) & near, "left_semi").select(F.col("b_x").alias("x"))
+             .union(a.join(b, same & (F.col("b_x") < F.col("a_x")) & near, "left_semi").select("a_x")))
+    near = later.distinct().select("x.id", "x.n")
     return (distinct.select("id", "n").join(near, ["id", "n"], "left_anti")
             .groupBy("id").agg(F.sort_array(F.collect_list("n")).alias("kept")))
 
