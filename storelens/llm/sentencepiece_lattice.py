@@ -21,7 +21,9 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from sys import intern
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,7 +138,7 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", kind: str =
         model = f.read()
     texts = docs.select(F.col(text_col).alias("text")).where(
         F.col(text_col).isNotNull() & ~F.contains(F.col(text_col), F.lit(SPACE)))
-    known = {r["word"]: tuple(r["ids"]) for r in lexicon(texts, model, kind, lexicon_words).toLocalIterator()}
+    known = {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in lexicon(texts, model, kind, lexicon_words).toLocalIterator()}
     shared = docs.sparkSession.sparkContext.broadcast((model, known))
     find = re.compile(WORD).findall
 
@@ -144,21 +146,23 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", kind: str =
     def code(column: pd.Series) -> pd.DataFrame:
         model, known = shared.value
         sp = _processor(model)
-        split = [None if t is None or SPACE in t else find(" " + t) if t else [] for t in column]
+        split = [None if t is None or SPACE in t else [intern(w) for w in find(" " + t)] if t else [] for t in column]
         rest = list({w for words in split if words for w in words if w not in known})
         # After a line break the library adds no space of its own; the break is then cut off.
-        extra = {w: ids[2:] for w, ids in zip(rest, sp.encode(["\n" + w for w in rest], num_threads=1))}
+        extra = {}
+        for start in range(0, len(rest), 10_000):
+            some = rest[start:start + 10_000]
+            for w, own in zip(some, sp.encode(["\n" + w for w in some], num_threads=1)):
+                extra[w] = np.array(own[2:], np.int32).tobytes()
         ids, decoded = [], []
         for text, words in zip(column, split):
-            own: list[int] | None = None
+            own = None
             if words is not None:
-                own = []
-                for w in words:
-                    own += known.get(w) or extra[w]
+                own = np.frombuffer(b"".join([known.get(w) or extra[w] for w in words]), np.int32)
             elif text is not None:
-                own = sp.encode(text)
+                own = np.array(sp.encode(text), np.int32)
             ids.append(own)
-            decoded.append(None if own is None else decode(own, sp))
+            decoded.append(None if own is None else decode(own.tolist(), sp))
         return pd.DataFrame({"ids": ids, "decoded": decoded})
 
     return (docs.withColumn("_code", code(text_col))
