@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.functions.lineage import cut
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -32,16 +34,16 @@ def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Col
     """Add ``name``: the exact 1-based position of each row within its group.
 
     ``order_cols`` must give a total order inside each group (end it with a
-    unique key); positions are then deterministic, so a recomputed partition
-    after a lost executor yields the same numbers.
+    unique key). The numbered rows are written once: Spark would otherwise
+    draw the range limits anew for the counts, and the two would not agree.
     """
     n = num_partitions or _partitions(df)
     keys = [F.col(c) for c in group_cols] + list(order_cols)
-    local = (df.repartitionByRange(n, *keys)
-             .sortWithinPartitions(*keys)
-             .withColumn("_pid", F.spark_partition_id())
-             .withColumn("_local", F.monotonically_increasing_id()
-                         - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)))
+    local = cut(df.repartitionByRange(n, *keys)
+                .sortWithinPartitions(*keys)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_local", F.monotonically_increasing_id()
+                            - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)))
     counts = local.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid") \

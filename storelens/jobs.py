@@ -283,7 +283,7 @@ def all_tenant_rfm_scores(spark: SparkSession, store_dir: str) -> DataFrame:
     return customers.all_tenant_rfm_scores(_open(spark, store_dir))
 
 
-def all_tenant_association_rules(spark: SparkSession, store_dir: str, max_items: int = 4) -> DataFrame:
+def all_tenant_association_rules(spark: SparkSession, store_dir: str, max_items: int | None = None) -> DataFrame:
     return basket_ops.all_tenant_association_rules(_open(spark, store_dir), max_items=max_items)
 
 

@@ -20,6 +20,10 @@ from storelens.sources.store import Store
 ACTIONS = {"delete": True, "restore": False}
 DEFAULT_AS_OF = _dt.datetime(2025, 6, 1, 0, 0, 0)
 PREVIEW_ROWS = 10
+#: Quotes are doubled, outer spaces stay, and empty text is quoted to tell it from null.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Any null mark but the empty text, or quoted empty text would read as null too.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "nullValue": "\0"}
 QUEUE_STATES = ["queued", "processing"]
 
 
@@ -47,8 +51,8 @@ def dataset_state(store: Store) -> DataFrame:
 
 def record_dataset_state(store: Store, versions_path: str) -> DataFrame:
     """Append the current state as a new version of the registry's deleted flags."""
-    state = dataset_state(store).withColumn("version", F.current_timestamp())
-    state.write.mode("append").parquet(versions_path)
+    state = dataset_state(store)
+    state.withColumn("version", F.current_timestamp()).write.mode("append").parquet(versions_path)
     return state
 
 
@@ -173,8 +177,8 @@ def error_report(store: Store, business_id: int = 1, dataset_id: int | None = No
 
 def write_error_report(report: DataFrame, out_dir: str) -> DataFrame:
     """Write the report as one headed CSV file and return the written rows."""
-    report.coalesce(1).write.mode("errorifexists").option("header", True).csv(out_dir)
-    return report.sparkSession.read.option("header", True).csv(out_dir)
+    report.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(out_dir)
+    return report.sparkSession.read.schema(report.schema).options(**CSV_READ_OPTIONS).csv(out_dir)
 
 
 CHECKS = ["users_key", "products_key", "order_lines_key", "lines_without_user",

@@ -158,7 +158,9 @@ ADVISORY_RULES = [
 def scenario_advisories(store: Store, filters: Filters = Filters()) -> DataFrame:
     """Flags on risky levers of each valid scenario that changes something."""
     roi = scenario_roi(store, filters)
-    live = roi.where(F.col("valid") & ~((F.col("revenue_delta") == 0) & (F.col("extra_spend") == 0))) \
+    # Products and sums of doubles leave a tiny remainder where nothing changed.
+    dust = F.abs(F.col("baseline_revenue")) * 1e-9
+    live = roi.where(F.col("valid") & ((F.abs("revenue_delta") > dust) | (F.abs("extra_spend") > dust))) \
         .select("scenario_id")
     levers = _levers(store).join(live, "scenario_id", "left_semi")
     cats = _cells(store, filters).select(F.col("Category").alias("segment")).distinct()

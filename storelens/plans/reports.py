@@ -20,6 +20,7 @@ from storelens.operators import (
     baskets, customers, inventory, ltv, sales, similarity,
 )
 from storelens.operators.base import Filters, order_details
+from storelens.operators.datasets import CSV_OPTIONS, CSV_READ_OPTIONS
 from storelens.sources.store import ORDER_DETAILS_COLUMNS, Store
 
 
@@ -113,6 +114,5 @@ def export_order_details(store: Store, filters: Filters, out_dir: str) -> DataFr
     """
     details = order_details(store, filters)
     (details.coalesce(1).write.mode("errorifexists")
-     .option("header", True).option("quoteAll", False).option("emptyValue", "")
-     .csv(out_dir))
-    return store.spark.read.schema(ORDER_DETAILS_COLUMNS).option("header", True).csv(out_dir)
+     .options(**CSV_OPTIONS).csv(out_dir))
+    return store.spark.read.schema(ORDER_DETAILS_COLUMNS).options(**CSV_READ_OPTIONS).csv(out_dir)

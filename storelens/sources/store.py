@@ -11,7 +11,6 @@ projections down into the Parquet scan.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,10 +145,17 @@ SCHEMAS = {
 FACT_TABLES = ("users", "products", "order_lines")
 
 
+def exists(path: str) -> bool:
+    """Whether a path exists, on any file system that Spark can read."""
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def table_path(root: str, name: str) -> str | None:
     """Locate a table under ``root`` as ``name.parquet`` or ``name/``."""
     for candidate in (f"{root}/{name}.parquet", f"{root}/{name}"):
-        if "://" in candidate or os.path.exists(candidate):
+        if exists(candidate):
             return candidate
     return None
 
@@ -177,6 +183,8 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Store":
+        if not exists(root):
+            raise FileNotFoundError(f"no store at {root}")
         return cls(spark, root.rstrip("/"))
 
     def table(self, name: str) -> DataFrame:
