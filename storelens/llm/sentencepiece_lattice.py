@@ -20,8 +20,8 @@ several times over.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
-from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,8 @@ from storelens.llm.tables import stored
 
 SPACE = "▁"
 WORD = r" *[^ \n]+| +|\n"
+ROWS_AT_ONCE = 256
+CACHED_WORDS = 100_000
 
 
 @lru_cache(maxsize=2)
@@ -143,27 +145,28 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", kind: str =
     find = re.compile(WORD).findall
 
     @F.pandas_udf("ids array<int>, decoded string")
-    def code(column: pd.Series) -> pd.DataFrame:
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, known = shared.value
-        sp = _processor(model)
-        split = [None if t is None or SPACE in t else [intern(w) for w in find(" " + t)] if t else [] for t in column]
-        rest = list({w for words in split if words for w in words if w not in known})
-        # After a line break the library adds no space of its own; the break is then cut off.
-        extra = {}
-        for start in range(0, len(rest), 10_000):
-            some = rest[start:start + 10_000]
-            for w, own in zip(some, sp.encode(["\n" + w for w in some], num_threads=1)):
-                extra[w] = np.array(own[2:], np.int32).tobytes()
-        ids, decoded = [], []
-        for text, words in zip(column, split):
-            own = None
-            if words is not None:
-                own = np.frombuffer(b"".join([known.get(w) or extra[w] for w in words]), np.int32)
-            elif text is not None:
-                own = np.array(sp.encode(text), np.int32)
-            ids.append(own)
-            decoded.append(None if own is None else decode(own.tolist(), sp))
-        return pd.DataFrame({"ids": ids, "decoded": decoded})
+        sp, extra = _processor(model), {}
+
+        def ids_of(text: str | None) -> np.ndarray | None:
+            if text is None:
+                return None
+            if SPACE in text:
+                return np.array(sp.encode(text), np.int32)
+            words = find(" " + text) if text else []
+            rest = list({w for w in words if w not in known and w not in extra})
+            # After a line break the library adds no space of its own; the break is then cut off.
+            for w, ids in zip(rest, sp.encode(["\n" + w for w in rest], num_threads=1)):
+                extra[w] = np.array(ids[2:], np.int32).tobytes()
+            return np.frombuffer(b"".join([known.get(w) or extra[w] for w in words]), np.int32)
+
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):  # ids take more room than the text
+                if len(extra) > CACHED_WORDS:
+                    extra.clear()
+                ids = [ids_of(t) for t in batch[start:start + ROWS_AT_ONCE]]
+                yield pd.DataFrame({"ids": ids, "decoded": [None if i is None else decode(i.tolist(), sp) for i in ids]})
 
     return (docs.withColumn("_code", code(text_col))
             .withColumns({"ids": F.col("_code.ids"), "n_tokens": F.coalesce(F.size("_code.ids"), F.lit(0)),
