@@ -301,12 +301,13 @@ def approx_rfm_quartiles(spark: SparkSession, store_dir: str) -> DataFrame:
     return tenants.approx_rfm_quartiles(_open(spark, store_dir))
 
 
-def dataset_state(spark: SparkSession, store_dir: str, versions_dir: str | None = None) -> DataFrame:
-    """Current deleted flags; recorded as a new registry version when ``versions_dir`` is given."""
-    store = _open(spark, store_dir)
-    if versions_dir:
-        return datasets.record_dataset_state(store, versions_dir)
-    return datasets.dataset_state(store)
+def dataset_state(spark: SparkSession, store_dir: str, flags_dir: str | None = None) -> DataFrame:
+    """Apply delete and restore requests, record the flags and return them.
+
+    They are recorded in the store, where every later analysis obeys them, or
+    in ``flags_dir`` if the store is read-only.
+    """
+    return datasets.record_dataset_state(_open(spark, store_dir), flags_dir)
 
 
 def dataset_history(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Soft deletes never rewrite stored rows. :func:`dataset_state` derives each
 upload's current flag from the registry and the delete/restore requests, and
-:func:`record_dataset_state` appends that state as versioned registry rows;
-:func:`current_registry` reads the newest version of every upload back, ready
-to be plugged into a :class:`~storelens.sources.store.Store` so that every
-analysis sees the change.
+:func:`record_dataset_state` appends that state as versioned flags, of which a
+:class:`~storelens.sources.store.Store` opened later applies the newest, so
+that every analysis sees the change.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.lineage import cut
 from storelens.sources.store import Store
 
 ACTIONS = {"delete": True, "restore": False}
@@ -49,23 +49,14 @@ def dataset_state(store: Store) -> DataFrame:
                     F.col("_last.requested_at").alias("last_action_at")).orderBy("id")
 
 
-def record_dataset_state(store: Store, versions_path: str) -> DataFrame:
-    """Append the current state as a new version of the registry's deleted flags."""
-    state = dataset_state(store)
-    state.withColumn("version", F.current_timestamp()).write.mode("append").parquet(versions_path)
+def record_dataset_state(store: Store, flags_dir: str | None = None) -> DataFrame:
+    """Append the current deleted flags as a new version, by default to the store's own ``dataset_flags``."""
+    state = cut(dataset_state(store))
+    (state.select("id", "is_deleted", F.current_timestamp().alias("version"))
+     .write.mode("append").parquet(flags_dir or f"{store.root}/dataset_flags"))
     return state
 
 
-def current_registry(store: Store, versions_path: str) -> DataFrame:
-    """The registry with each upload's newest recorded deleted flag applied."""
-    versions = store.spark.read.parquet(versions_path)
-    newest = versions.groupBy("id").agg(F.max_by("is_deleted", "version").alias("_flag"))
-    ds = store.datasets
-    return (ds.join(newest, "id", "left")
-            .withColumn("is_deleted", F.coalesce("_flag", "is_deleted")).drop("_flag")
-            .select(*ds.columns))
-
-
 def _age_label(seconds: F.Column) -> F.Column:
     days = F.floor(seconds / 86400)
     hours = F.floor(seconds / 3600)

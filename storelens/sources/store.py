@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORDER_LINES_SCHEMA = T.StructType([
@@ -108,24 +109,30 @@ UPLOAD_ERRORS_SCHEMA = T.StructType([
     T.StructField("raw_data", T.StringType()),
 ])
 
+UPLOAD_ATTEMPTS_SCHEMA = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("load_id", T.LongType()),
+])
+
 UPLOAD_LEDGER_SCHEMA = T.StructType([
     T.StructField("upload_id", T.LongType()),
     T.StructField("business_id", T.LongType()),
+    T.StructField("load_id", T.LongType()),
     T.StructField("dataset_id", T.LongType()),
     T.StructField("requested_at", T.TimestampNTZType()),
     T.StructField("status", T.StringType()),
     T.StructField("cleared", T.BooleanType()),
+    T.StructField("n_lines", T.LongType()),
     T.StructField("total_rows", T.LongType()),
     T.StructField("inserted_rows", T.LongType()),
     T.StructField("failed_rows", T.LongType()),
-    T.StructField("first_dataset_id", T.LongType()),
+    T.StructField("processing_time", T.DoubleType()),
 ])
 
-TOMBSTONES_SCHEMA = T.StructType([
-    T.StructField("business_id", T.LongType()),
-    T.StructField("dataset_id", T.LongType()),
-    T.StructField("below_dataset_id", T.LongType()),
-    T.StructField("by_upload_id", T.LongType()),
+DATASET_FLAGS_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("is_deleted", T.BooleanType()),
+    T.StructField("version", T.TimestampType()),
 ])
 
 SCHEMAS = {
@@ -139,7 +146,8 @@ SCHEMAS = {
     "scenario_levers": SCENARIO_LEVERS_SCHEMA,
     "upload_errors": UPLOAD_ERRORS_SCHEMA,
     "upload_ledger": UPLOAD_LEDGER_SCHEMA,
-    "tombstones": TOMBSTONES_SCHEMA,
+    "upload_attempts": UPLOAD_ATTEMPTS_SCHEMA,
+    "dataset_flags": DATASET_FLAGS_SCHEMA,
 }
 
 FACT_TABLES = ("users", "products", "order_lines")
@@ -173,6 +181,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def current_loads(ledger: DataFrame) -> DataFrame:
+    """The ledger row of each upload's newest load."""
+    newest = ledger.groupBy("upload_id").agg(F.max_by(F.struct(*ledger.columns), "load_id").alias("_row"))
+    return newest.select("_row.*")
+
+
 @dataclass(frozen=True)
 class Store:
     """Lazy handles on the stored tables of one store directory."""
@@ -190,41 +204,49 @@ class Store:
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             df = read_table(self.spark, self.root, name)
-            if name in FACT_TABLES:
-                df = self._visible(df)
+            if name in FACT_TABLES or name == "upload_errors":
+                df = self._visible(df, clearing=name in FACT_TABLES)
+            elif name == "datasets":
+                df = self._registry(df)
             self._cache[name] = df
         return self._cache[name]
 
-    def _visible(self, df: DataFrame) -> DataFrame:
-        """Hide rows of cleared or not yet committed uploads.
+    def _visible(self, df: DataFrame, clearing: bool) -> DataFrame:
+        """Rows stored before the first load, and those of each upload's newest finished load.
 
-        Uploads append rows before they are recorded in ``upload_ledger``;
-        until then (or if a load failed half way) their rows stay hidden.
-        ``tombstones`` hide a tenant's rows replaced by a later upload. Both
-        tables are tiny and absent from stores that were never loaded into.
+        With ``clearing``, rows that a later ``clear_data`` upload of their
+        tenant replaced are hidden. The ledger has one row per load and is
+        absent from stores that were never loaded into.
         """
-        ledger_path = table_path(self.root, "upload_ledger")
-        tomb_path = table_path(self.root, "tombstones")
-        if ledger_path is None and tomb_path is None:
+        if table_path(self.root, "upload_attempts") is None:
             return df
-        from pyspark.sql import functions as F
-        if ledger_path is not None:
-            ledger = read_table(self.spark, self.root, "upload_ledger")
-            first = ledger.select(F.min("first_dataset_id")).scalar()
-            committed = ledger.select("business_id", "dataset_id").where(F.col("dataset_id").isNotNull())
-            df = (df.join(committed.withColumn("_committed", F.lit(True)),
-                          ["business_id", "dataset_id"], "left")
-                  .where(F.col("_committed").isNotNull() | (F.col("dataset_id") < first)
-                         | first.isNull())
-                  .drop("_committed"))
-        if tomb_path is not None:
-            tomb = read_table(self.spark, self.root, "tombstones")
-            below = tomb.groupBy("business_id").agg(F.max("below_dataset_id").alias("_below"))
-            points = tomb.where(F.col("dataset_id").isNotNull()).select("business_id", "dataset_id")
-            df = (df.join(below, "business_id", "left")
-                  .where(F.col("_below").isNull() | (F.col("dataset_id") >= F.col("_below")))
-                  .drop("_below")
-                  .join(points, ["business_id", "dataset_id"], "left_anti"))
+        first = read_table(self.spark, self.root, "upload_attempts").select(F.min("load_id")).scalar()
+        loads = current_loads(read_table(self.spark, self.root, "upload_ledger")).withColumn(
+            "_order", F.struct("requested_at", "upload_id"))
+        clears = loads.where("cleared").groupBy("business_id").agg(F.max("_order").alias("_clear"))
+        if clearing:
+            loads = loads.join(clears, "business_id", "left").where("_clear is null or _order >= _clear")
+        loads = loads.select("business_id", F.col("load_id").alias("dataset_id"), F.col("dataset_id").alias("_dataset"))
+        older = F.coalesce(F.col("dataset_id") < first, F.lit(True))
+        rows = df.join(loads, ["business_id", "dataset_id"], "left").where(older | F.col("_dataset").isNotNull())
+        if clearing:
+            rows = rows.join(clears, "business_id", "left").where(F.col("_dataset").isNotNull() | F.col("_clear").isNull())
+        return rows.withColumn("dataset_id", F.coalesce("_dataset", "dataset_id")).select(*df.columns)
+
+    def _registry(self, df: DataFrame) -> DataFrame:
+        """Registered datasets and loaded uploads, with the newest recorded deleted flags."""
+        if table_path(self.root, "upload_ledger") is not None:
+            loads = current_loads(read_table(self.spark, self.root, "upload_ledger"))
+            df = df.unionByName(loads.select(
+                F.col("dataset_id").alias("id"), "business_id",
+                F.concat(F.lit("upload "), F.col("upload_id").cast("string")).alias("dataset_name"), "status",
+                F.lit(False).alias("is_deleted"), F.col("requested_at").alias("created_at"),
+                "total_rows", "inserted_rows", "failed_rows", "processing_time"))
+        if table_path(self.root, "dataset_flags") is not None:
+            flags = read_table(self.spark, self.root, "dataset_flags").groupBy("id").agg(
+                F.max_by("is_deleted", "version").alias("_flag"))
+            df = df.join(flags, "id", "left").withColumn("is_deleted", F.coalesce("_flag", "is_deleted")) \
+                .select(*df.columns)
         return df
 
     @property

@@ -9,9 +9,10 @@ progress in a checkpoint folder, so a stopped job resumes where it left off.
   each (tenant, customer) once with ``dropDuplicates`` and counts them.
   Updated groups are appended with their batch id; the current value of a
   group is its row from the latest batch, so a replayed batch changes nothing.
-* Upload loading stages arriving CSV lines and loads every upload whose three
-  files have all arrived, through the same code as the batch loader. The
-  ledger it writes makes each upload load exactly once across restarts.
+* Upload loading stages arriving CSV lines and loads every upload of which all
+  three files have been seen, through the same code as the batch loader. The
+  ledger it writes keeps a restart from loading anything twice; lines that
+  arrive later replace the upload's rows by those of all its lines.
 """
 
 from __future__ import annotations
@@ -119,16 +120,17 @@ def streaming_monthly_revenue(spark: SparkSession, source_dir: str, store_dir: s
 def _load_complete_uploads(store_dir: str, staging: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(staging)
-        lines = spark.read.parquet(staging).drop("batch_id").dropDuplicates(["upload_id", "file", "line_no"])
+        batch.write.mode("append").partitionBy("upload_id").parquet(staging)
+        # The ids of one batch, at most one per arrived file part, choose the staged folders to read.
+        touched = [r[0] for r in batch.select("upload_id").distinct().collect()]
+        lines = (spark.read.schema(UPLOAD_LINES_SCHEMA).parquet(staging).where(F.col("upload_id").isin(touched))
+                 .dropDuplicates(["upload_id", "file", "line_no"]))
         complete = (lines.groupBy("upload_id").agg(F.count_distinct("file").alias("_files"))
                     .where(F.col("_files") == len(FILES)).select("upload_id"))
         store = Store.open(spark, store_dir)
-        requests = (store.upload_requests.join(complete, "upload_id", "left_semi")
-                    .join(store.table("upload_ledger").select("upload_id"), "upload_id", "left_anti"))
-        if requests.isEmpty():
-            return
-        ingest.load_uploads(store, requests, lines.join(complete, "upload_id", "left_semi"))
+        requests = store.upload_requests.join(complete, "upload_id", "left_semi")
+        if not requests.isEmpty():
+            ingest.load_uploads(store, requests, lines)
     return load
 
 
