@@ -48,23 +48,6 @@ def money_sum(col: Column) -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY_SUM)
 
 
-def round2(col: Column, dtype: T.DataType = MONEY_2DP) -> Column:
-    """Half-up rounding to 2 decimals (Spark's ``round`` is HALF_UP)."""
-    return F.round(col, 2).cast(dtype)
-
-
-def safe_pct(part: Column, whole: Column) -> Column:
-    """100 x part / whole as a double, 0 unless whole is positive."""
-    return F.when(whole > 0, F.lit(100.0) * part.cast("double") / whole.cast("double")) \
-        .otherwise(F.lit(0.0))
-
-
-def money_text(amount: Column) -> Column:
-    """Money as text with thousands commas and 2 decimals, rounded half-up."""
-    rounded = F.round(amount.cast(T.DecimalType(38, 6)), 2)
-    return F.format_number(rounded, 2)
-
-
 def month_text(order_date: Column) -> Column:
     return F.date_format(order_date, "yyyy-MM")
 

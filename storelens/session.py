@@ -8,8 +8,6 @@ time from real sizes instead of guesses.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -33,25 +31,3 @@ def build_session(master: str = "local[8]", app_name: str = "storelens",
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster-shared folder named by ``spark.checkpoint.dir``, if any."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        # getCheckpointDir returns a fresh sub-folder; its parent is the shared root.
-        return current.rstrip("/").rsplit("/", 1)[0]
-    return None
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run."""
-    root = shared_dir(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass an explicit output path "
-            "or configure a shared folder for intermediate tables")
-    return f"{root}/storelens/{purpose}/{uuid.uuid4().hex}"
