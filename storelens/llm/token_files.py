@@ -22,6 +22,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -35,8 +36,9 @@ MAX_BITS = 18
 STRIDE = 256
 BLOCK_TOKENS = 1 << 18
 CACHED_WORDS = 1 << 19
-#: White space and the word after it. No token reaches across the start of such a run.
-RUN = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|\s+")
+#: White space and the word after it, without the punctuation that follows letters. No token reaches across the
+#: start of such a run. Apostrophes stay with their word, since "'s" and the like are tokens of their own.
+RUN = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W\d_]++(?=[!-&(-/:-@])|[\S\x1c-\x1f]+)|\s+")
 
 
 @lru_cache(maxsize=1)
@@ -52,12 +54,12 @@ def _encode(model: str, texts: list[str | None]) -> list[bytes]:
     if len(known) > CACHED_WORDS:
         known.clear()
     runs = [RUN.findall(t) if t else [] for t in texts]
-    new = list({w for words in runs for w in words if w not in known})
+    new = list(set().union(*runs).difference(known))
     for start in range(0, len(new), 10_000):
         some = new[start:start + 10_000]
-        for word, coded in zip(some, tokenizer.encode_batch(some, add_special_tokens=False)):
-            known[word] = np.array(coded.ids, "<u4").tobytes()
-    return [b"".join([known[w] for w in words]) for words in runs]
+        for word, coded in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            known[word] = pack(f"<{len(coded)}I", *coded.ids)
+    return [b"".join(map(known.__getitem__, words)) for words in runs]
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
