@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions.columns import MONEY_2DP, MONEY_SUM
+from storelens.functions.lineage import stored
 from storelens.functions.ranking import positions, quantiles_of_ranked
 from storelens.operators.base import BASE_CTES as _CTES
 from storelens.operators.base import (
@@ -173,7 +174,7 @@ def winback_offers(store: Store, filters: Filters = Filters(), limit: int | None
                    rules: DataFrame | None = None) -> DataFrame:
     """For each churn-risk customer: last product of interest and one recommendation."""
     b = filters.business_id
-    cells = _detail_cells(store, filters)
+    cells = stored(_detail_cells(store, filters))
     churn = _churn_from_cells(cells, limit)
     mine = cells.join(churn.select("business_id", "user_id"), ["business_id", "user_id"], "left_semi")
     # Latest line, ties by smallest name (then category): min over (-date, name, category).

@@ -1,10 +1,9 @@
 """Multi-table jobs: the tenant report, the dashboard refresh and the CSV export.
 
 Both the report and the dashboard first take a snapshot of the tenant's
-stored rows (order lines, customers, products and the registry), checkpoint
-it once, and run every section against that snapshot. All sections therefore
-describe one consistent state of the data, and the fact table is scanned once
-instead of once per section.
+stored rows (order lines, customers, products and the registry), write
+it once as Parquet, and run every section against that snapshot. All sections therefore
+describe one consistent state of the data, and each reads only the columns it needs.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.lineage import cut
+from storelens.functions.lineage import cut, stored
 from storelens.operators import (
     baskets, customers, inventory, ltv, sales, similarity,
 )
@@ -25,10 +24,10 @@ from storelens.sources.store import ORDER_DETAILS_COLUMNS, Store
 
 
 def snapshot(store: Store, business_id: int) -> Store:
-    """A store view over checkpointed copies of one tenant's tables."""
+    """A store view over written copies of one tenant's tables."""
     snap = Store(store.spark, store.root)
     for name in ("order_lines", "users", "products", "datasets"):
-        snap._cache[name] = cut(store.table(name).where(F.col("business_id") == F.lit(business_id)))
+        snap._cache[name] = stored(store.table(name).where(F.col("business_id") == F.lit(business_id)))
     return snap
 
 
