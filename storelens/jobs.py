@@ -363,6 +363,14 @@ def reject_rows(spark: SparkSession, store_dir: str) -> DataFrame:
     return uploads.reject_rows(*_upload_inputs(spark, store_dir))
 
 
+def quarantine_rejects(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Load waiting uploads into a writable store and list the lines that its ``upload_errors`` table holds."""
+    _ingest.upload_ingest(spark, store_dir)
+    return (_open(spark, store_dir).table("upload_errors")
+            .select("upload_id", "line_no", "business_id", "table_name", "error_message", "raw_data")
+            .orderBy("upload_id", "table_name", "line_no"))
+
+
 def upload_ingest(spark: SparkSession, store_dir: str) -> DataFrame:
     """Load waiting uploads into a writable store (see :func:`storelens.sources.ingest.init_store`)."""
     return _ingest.upload_ingest(spark, store_dir)
