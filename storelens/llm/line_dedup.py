@@ -1,32 +1,33 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
 A line goes when an earlier line (by document id, then line number) is within
-``max_edits`` character edits of it. Equal lines are found by hash. For nearly
-equal ones, a line is cut into ``max_edits + 1`` segments: whatever the edits,
+a few character edits of it: one for short lines, and one more each time the
+length doubles. Equal lines are found by hash. For nearly equal ones, a line
+with ``k`` allowed edits is cut into ``k + 1`` segments: whatever the edits,
 one segment survives them. Segments are filed by line length, and each line
 looks up its own substrings at the few places where a surviving segment of an
 equally long or slightly shorter line can stand. Lines that meet this way are
 verified with a bit-parallel edit distance that follows only the diagonals
-within ``max_edits`` of the main one.
+within ``k`` of the main one.
 
-Everything is a DataFrame expression; lines travel as hashes, not as text.
+Everything is a DataFrame expression; pairs of lines meet as hashes, not as text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import stored
 
-FINE = 8  # finer segments per allowed edit, compared before the exact distance
-
 
 def within_edits(a: Column, b: Column, limit: int) -> Column:
     """True if two character arrays are within ``limit`` edits.
 
     Each step moves one character along ``b`` and one row down the table of
-    distances, whose vertical differences inside the band sit in two small
+    distances, whose vertical differences inside the band sit in two
     integers (+1 bits and -1 bits). ``a`` must be at most ``limit`` longer or
     shorter than ``b``; other pairs give false.
     """
@@ -66,7 +67,8 @@ def within_edits(a: Column, b: Column, limit: int) -> Column:
         """``then(value)`` with ``value`` worked out once."""
         return F.get(F.transform(F.array(value), then), F.lit(0))
 
-    start = F.struct(F.lit(full ^ ((1 << (limit + 1)) - 1)).alias("vp"), F.lit(0).alias("vn"), F.lit(limit).alias("d"))
+    start = F.struct(F.lit(full ^ ((1 << (limit + 1)) - 1)).cast("long").alias("vp"),
+                     F.lit(0).cast("long").alias("vn"), F.lit(limit).alias("d"))
     distance = F.aggregate(
         F.sequence(F.lit(0), lb - 1), start,
         lambda s, i: let(let(let(step(s, i), zeros), sides), move), lambda s: s["d"])
@@ -75,68 +77,78 @@ def within_edits(a: Column, b: Column, limit: int) -> Column:
     return F.when(F.abs(la - lb) > limit, False).when(la <= limit, tiny).otherwise(distance <= limit)
 
 
-def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment ``i`` of a line of ``length`` characters."""
-    start = F.floor(length * i / parts).cast("int")
-    return start, F.floor(length * (i + 1) / parts).cast("int") - start
+def _allowed(max_edits: int | None, min_chars: int) -> Callable[[Column], Column]:
+    """Edits allowed between two lines, by the length of the shorter one."""
+    if max_edits is not None:
+        return lambda length: F.lit(max_edits)
+    return lambda length: F.length(F.bin(F.floor(length / min_chars)))  # binary digits count the doublings
 
 
-def _keys(line: Column, length: Column, limit: int, parts: int) -> tuple[Column, Column]:
-    """Hashes of a line's ``parts`` segments, and hashes of where such segments of a near line can stand.
+def _keys(line: Column, length: Column, limit: Column, allowed: Callable[[Column], Column]) -> tuple[Column, Column]:
+    """Hashes of a line's segments, and hashes of where segments of an equally long or shorter near line can stand.
 
-    Near lines of at most this length share ``parts - limit`` of them or more.
-    With ``limit + 1`` segments, the one that survives cannot have moved by
-    all edits, so fewer places are enough to meet it once.
+    Of the edits before a surviving segment and those behind it, either side
+    bounds how far the segment moved; the first segment that survives within
+    both bounds is enough.
     """
-    own, sought = [], []
-    for i in range(parts):
-        start, size = _segment(length, i, parts)
-        own.append(F.xxhash64(F.lit(i), length, F.substr(line, start + 1, size)))
-        for shorter in range(limit + 1):
-            start, size = _segment(length - shorter, i, parts)
-            before, after = ((limit - shorter) // 2, (limit + shorter) // 2) if parts == limit + 1 else (limit, limit)
-            for shift in range(-before, after + 1):
-                sought.append(F.xxhash64(F.lit(i), length - shorter, F.substr(line, start + 1 + shift, size)))
-    return F.array(*own), F.array(*sought)
+    def key(size: Column, limit: Column, i: Column, shift: Column) -> Column:
+        start = F.floor(size * i / (limit + 1)).cast("int")
+        end = F.floor(size * (i + 1) / (limit + 1)).cast("int")
+        return F.xxhash64(i, size, F.substr(line, start + 1 + shift, end - start))
+
+    def places(s: Column) -> Column:
+        less, limit = s["less"], s["limit"]
+        return F.flatten(F.transform(F.sequence(F.lit(0), limit), lambda i: F.transform(
+            F.sequence(F.greatest(-i, less - limit + i), F.least(i, less + limit - i)),
+            lambda shift: key(s["size"], limit, i, shift))))
+
+    sizes = F.transform(F.sequence(F.lit(0), limit), lambda less: F.struct(
+        less.alias("less"), (length - less).alias("size"), allowed(length - less).alias("limit")))
+    own = F.transform(F.sequence(F.lit(0), limit), lambda i: key(length, limit, i, F.lit(0)))
+    return own, F.flatten(F.transform(F.filter(sizes, lambda s: s["less"] <= s["limit"]), places))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   max_edits: int = 1, min_chars: int = 30) -> DataFrame:
+                   max_edits: int | None = None, min_chars: int = 30) -> DataFrame:
     """First occurrences to keep, as ``(id, kept)`` with the sorted line numbers per document.
 
     Only lines of ``min_chars`` characters or more are compared.
     """
-    length = F.length("line")
-    own, sought = _keys(F.col("line"), length, max_edits, max_edits + 1)
-    lines = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("n", "line"))
-             .where(length >= min_chars))
+    allowed = _allowed(max_edits, min_chars)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("n", "line")).where(F.length("line") >= min_chars)
     distinct = stored(
-        lines.select(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"),
-                     F.struct("id", "n", own.alias("own"), sought.alias("sought")).alias("first"))
-        .groupBy("h", "g").agg(F.min("first").alias("first")).select("first.*"), "lines")
-    place = F.struct("id", "n")
-    filed = distinct.select(place.alias("x"), F.explode("own").alias("key"))
-    looked_up = distinct.select(place.alias("x"), F.explode("sought").alias("key"))
+        lines.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
+        .agg(F.min(F.struct("id", "n")).alias("x")).select("x.*", "h"), "lines")
+    # Rows sharing an id can differ in a line; the hash tells which one is meant.
+    places = distinct.groupBy("id").agg(F.collect_list(F.struct("n", "h")).alias("places"))
+    compared = stored(
+        texts.join(places, "id").withColumn("lines", F.split("text", "\n"))
+        .select("id", "lines", F.explode("places").alias("place"))
+        .select(F.struct("id", "place.n").alias("x"), F.get("lines", F.col("place.n")).alias("line"), "place.h")
+        .where(F.xxhash64("line") == F.col("h")).withColumn("size", F.length("line"))
+        .select("x", "line", "size", allowed(F.col("size")).alias("limit")), "compared")
+    own, sought = _keys(F.col("line"), F.col("size"), F.col("limit"), allowed)
+    filed = compared.select("x", F.explode(own).alias("key"))
+    looked_up = compared.select("x", F.explode(sought).alias("key"))
 
     # Most keys lead a line to itself alone. The others are kept with their lines, never as pairs.
     used = filed.groupBy("key").agg(F.min("x").alias("low"), F.max("x").alias("high"))
     meets = stored(looked_up.join(used, "key").where("low <> x or high <> x").select("key", "x"), "meets")
     met = stored(filed.join(meets.select("key").distinct(), "key", "left_semi"), "met")
-    wanted = stored(meets.select("x").union(met.select("x")).distinct()
-                    .groupBy("x.id").agg(F.collect_set("x.n").alias("ns")), "wanted")
-    fine, fine_sought = _keys(F.col("line"), length, max_edits, FINE * max_edits)
-    texts = stored(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id")
-        .select("id", F.explode("ns").alias("n"), "text")
-        .select(place.alias("x"), F.get(F.split("text", "\n"), F.col("n")).alias("line")).dropDuplicates(["x"])
-        .select("x", F.split("line", "").alias("chars"), fine.alias("fine"), fine_sought.alias("sought")), "texts")
-    a = met.join(texts, "x").select("key", *(F.col(c).alias(f"a_{c}") for c in ("x", "chars", "fine")))
-    b = meets.join(texts, "x").select("key", *(F.col(c).alias(f"b_{c}") for c in ("x", "chars", "sought")))
-    # Lines that share most of their finer segments are worth the exact distance.
-    near = ((F.size(F.array_intersect("a_fine", "b_sought")) >= (FINE - 1) * max_edits)
-            & within_edits(F.col("a_chars"), F.col("b_chars"), max_edits))
-    same = F.col("ka") == F.col("kb")
-    a, b = a.withColumnRenamed("key", "ka"), b.withColumnRenamed("key", "kb")
+    words = F.array_distinct(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
+    details = stored(
+        compared.join(meets.select("x").union(met.select("x")).distinct(), "x", "left_semi")
+        .select("x", F.split("line", "").alias("chars"), words.alias("words"), "limit"), "details")
+    a, b = (side.join(details, "x").select(*(F.col(c).alias(f"{name}_{c}") for c in ("key", "x", "chars", "words", "limit")))
+            for side, name in ((met, "a"), (meets, "b")))
+    # An edit changes two words at most, which is quicker to see than the exact distance.
+    limit, near = F.col("a_limit"), F.lit(False)
+    for (edits,) in details.select("limit").distinct().collect():  # a few: one for each doubling of the length
+        near = F.when(limit == edits, within_edits(F.col("a_chars"), F.col("b_chars"), edits)).otherwise(near)
+    near = ((F.size(F.array_except("a_words", "b_words")) <= 2 * limit)
+            & (F.size(F.array_except("b_words", "a_words")) <= 2 * limit) & near)
+    same = F.col("a_key") == F.col("b_key")
     later = (b.join(a, same & (F.col("a_x") < F.col("b_x")) & near, "left_semi").select(F.col("b_x").alias("x"))
              .union(a.join(b, same & (F.col("b_x") < F.col("a_x")) & near, "left_semi").select("a_x")))
     near = later.distinct().select("x.id", "x.n")
@@ -145,10 +157,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        max_edits: int = 1, min_chars: int = 30) -> DataFrame:
+                        max_edits: int | None = None, min_chars: int = 30) -> DataFrame:
     """``docs`` with repeated lines cut from the text, and two more columns.
 
     ``n_lines`` counts the lines of the input text and ``n_removed`` those cut.
+    Lines may differ in one edit from ``min_chars`` characters on, in two from
+    twice that length, in three from four times, and so on; ``max_edits`` sets
+    one limit for all lengths instead. The shorter of two lines decides.
     All other columns stay. Lines shorter than ``min_chars`` characters always
     stay, since one edit makes too much of them. The first occurrence of a line is the one
     with the smallest id and line number. Null texts stay null with zero

@@ -257,6 +257,25 @@ def test_line_dedup_matches_brute_force(spark, max_edits):
     assert {r.doc_id: r.text for r in out.collect()} == want
 
 
+def test_longer_lines_may_differ_in_more_edits(spark):
+    """Edited lines made up for the test, with lengths on both sides of each doubling."""
+    pick, rows, want = random.Random(5), [], {}
+    for group, size in enumerate([31, 58, 60, 62, 119, 121, 239, 242, 335] * 3):
+        line, earlier = " ".join(prose(group, 400).split())[:size].replace(" ", "_", 1), []
+        for n in range(8):
+            chars = list(line)
+            for _ in range(n):
+                at = pick.randrange(len(chars))
+                chars[at:at + pick.randint(0, 1)] = pick.choice(["", "X", "é", " "])
+            own, key = "".join(chars), 100 * group + n
+            near = len(own) < 30 or any(edits(own, e) <= (min(len(own), len(e)) // 30).bit_length() for e in earlier)
+            earlier.append(own)
+            rows.append((key, own))
+            want[key] = near
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed == 1 for r in out} == want and 50 < sum(want.values()) < 180
+
+
 def test_sentencepiece_ids_equal_the_library(docs, texts, tokenizers):
     import sentencepiece
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
