@@ -1,11 +1,12 @@
 """Find benchmark passages, edited ones included, in training documents.
 
-Seeds are short word sequences of the benchmark items. Of every few
-neighbouring sequences of an item only the one that is rarest in the corpus
-is a seed, so common phrases start few searches, yet an item whose passage was
-copied a million times still has its seeds. Where a document holds a seed, the
-surrounding words are aligned with the item by Smith-Waterman, which scores
-copies with words changed, added or left out.
+Seeds are word pairs of the benchmark items. Every edit costs a point and parts
+one run of equal words in two, so an alignment with a score of ``s`` holds at
+least ``s - 1`` neighbouring pairs of the item. An item can therefore spare its
+``s - 2`` most common pairs: any copy that scores enough still holds one of the
+others, which are its seeds. Where a document holds a seed and enough other
+pairs of the item, the surrounding words are aligned with the item by
+Smith-Waterman, which scores copies with words changed, added or left out.
 
 The benchmark goes to the executors in blocks of a fixed number of words, one
 pass over the documents per block, so its size is not limited by memory.
@@ -13,6 +14,7 @@ pass over the documents per block, so its size is not limited by memory.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-SEED_WORDS = 4
-NEIGHBOURS = 2  # any unchanged run of SEED_WORDS + NEIGHBOURS - 1 words holds a seed
+SEED_WORDS = 2
+MIN_WORDS = 4  # shorter items are everyday phrases
 BLOCK_WORDS = 2_000_000
 
 
@@ -35,11 +37,9 @@ class Items:
         self.numbers: dict[str, int] = {}
         self.words = {i: np.array([self.numbers.setdefault(w, len(self.numbers) + 1)
                                    for w in WORD.findall(text.lower())], np.int64) for i, text in rows}
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for item, words in self.words.items():
-            for at, code in enumerate(self.sequences(words)):
-                self.places[int(code)].append((item, at))
-        self.codes = np.array(sorted(self.places), np.int64)
+        self.words = {i: words for i, words in self.words.items() if len(words) >= MIN_WORDS}
+        self.pairs = {i: self.sequences(words).tolist() for i, words in self.words.items()}
+        self.codes = np.array(sorted({code for codes in self.pairs.values() for code in codes}), np.int64)
 
     def sequences(self, words: np.ndarray) -> np.ndarray:
         """A number for every run of SEED_WORDS words; 0 where a word is in no item."""
@@ -58,15 +58,30 @@ class Items:
         number = self.numbers.get
         return np.array([number(w, 0) for w in WORD.findall(text.lower())] if text else [], np.int64)
 
-    def find(self, words: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``words`` whose sequence is one of the sorted ``codes``, and that code."""
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``words`` whose sequence is in an item, and the number of that sequence."""
         own = self.sequences(words)
-        if not len(codes) or not len(own):
+        if not len(self.codes) or not len(own):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
-        hit = np.flatnonzero(codes[at] == own)
+        at = np.minimum(np.searchsorted(self.codes, own), len(self.codes) - 1)
+        hit = np.flatnonzero(self.codes[at] == own)
         return hit, own[hit]
 
+    def seeds(self, often: dict[int, int], min_score: float) -> dict[int, list[tuple[int, int]]]:
+        """Sequences to search for, with the items and places they stand for; ``often`` counts them in the corpus."""
+        found = defaultdict(list)
+        for item, codes in self.pairs.items():
+            spared = max(0, _least_pairs(len(codes) + 1, min_score) - 1)
+            for at in sorted(range(len(codes)), key=lambda i: (often.get(codes[i], 0), codes[i]))[:len(codes) - spared]:
+                if codes[at] in often:
+                    found[codes[at]].append((item, at))
+        return dict(found)
+
+
+def _least_pairs(size: int, min_score: float) -> int:
+    """Fewest neighbouring pairs of an item of ``size`` words in an alignment that scores enough."""
+    return math.ceil(min_score * size - 1e-9) - 1
+
 
 def align(item: np.ndarray, passage: np.ndarray) -> int:
     """Smith-Waterman score: +1 for an equal word, -1 for a changed, added or missing one."""
@@ -80,16 +95,24 @@ def align(item: np.ndarray, passage: np.ndarray) -> int:
     return best
 
 
-def _matches(items: Items, seeds: np.ndarray, words: np.ndarray, min_score: float) -> dict[int, float]:
+def _matches(items: Items, seeds: dict[int, list[tuple[int, int]]], words: np.ndarray,
+             min_score: float) -> dict[int, float]:
     """Best score per item found in one document."""
     found: dict[int, float] = {}
-    spots = {(item, (at - place) // max(8, len(items.words[item]) // 4))
-             for at, code in zip(*(x.tolist() for x in items.find(words, seeds)))
-             for item, place in items.places[code]}
-    for item, diagonal in sorted(spots):
+    places, codes = (x.tolist() for x in items.find(words))
+    held, starts = set(codes), defaultdict(set)
+    for at, code in zip(places, codes):
+        for item, place in seeds.get(code, ()):
+            starts[item].add(at - place)
+    spots = set()
+    for item, diagonals in starts.items():
+        size = len(items.words[item])
+        if sum(map(held.__contains__, items.pairs[item])) >= _least_pairs(size, min_score):
+            margin = max(8, math.ceil((1 - min_score) * size))  # no copy that scores enough has more words added
+            spots |= {(item, d // margin * margin, margin) for d in diagonals}
+    for item, start, margin in sorted(spots):
         own = items.words[item]
-        size, margin = len(own), max(8, len(own) // 4)
-        start = diagonal * margin
+        size = len(own)
         passage = words[max(0, start - margin):max(0, start + size + 2 * margin)]
         # No alignment scores more than the passage has words of the item.
         if found.get(item, 0) < 1 and np.isin(passage, own).sum() >= min_score * size:
@@ -119,7 +142,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``score`` is the alignment score divided by the item's number of words: 1
     for a full copy. Words are compared in lower case without punctuation.
     Null and empty texts match nothing, nor do items with fewer than
-    ``SEED_WORDS`` words. If several items share an id, one of them is used.
+    ``MIN_WORDS`` words. If several items share an id, one of them is used.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -135,7 +158,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             total = np.zeros(len(items.codes), np.int64)
             for batch in batches:
                 for text in batch["text"]:
-                    _, codes = items.find(items.read(text), items.codes)
+                    _, codes = items.find(items.read(text))
                     np.add.at(total, np.searchsorted(items.codes, codes), 1)
             some = np.flatnonzero(total)
             yield pd.DataFrame({"code": items.codes[some], "n": total[some]})
@@ -143,18 +166,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         counted = texts.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n"))
         # At most one row per sequence of the block.
         often = {code: n for code, n in counted.collect()}
-        items, seeds = shared.value, set()
-        for words in items.words.values():
-            codes = items.sequences(words).tolist()
-            for at in range(max(1, len(codes) - NEIGHBOURS + 1)):
-                seeds.update([min(codes[at:at + NEIGHBOURS], key=lambda c: (often.get(c, 0), c))] if codes else [])
-        chosen = np.array(sorted(s for s in seeds if s in often), np.int64)
+        chosen = spark.sparkContext.broadcast(shared.value.seeds(often, min_score))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared, chosen=chosen) -> Iterator[pd.DataFrame]:
             items = shared.value
             for batch in batches:
                 hits = [(i, item, score) for i, text in zip(batch["id"], batch["text"])
-                        for item, score in _matches(items, chosen, items.read(text), min_score).items()]
+                        for item, score in _matches(items, chosen.value, items.read(text), min_score).items()]
                 yield pd.DataFrame(hits, columns=[id_col, item_col, "score"])
 
         result = result.union(texts.where(F.col("id").isNotNull()).mapInPandas(search, schema))

@@ -151,6 +151,17 @@ def test_leaks_found_also_when_edited(spark, texts):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_found_without_long_unchanged_runs(spark):
+    """Edited copies made up for the test: every fifth word changed, or a word added after every second."""
+    item = prose(71, 40).split()
+    changed = [f"new{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
+    added = [x for i, w in enumerate(item) for x in ([w, f"new{i}"] if i % 2 and i < 39 else [w])]
+    rows = [(i, " ".join([prose(80 + i), *copy, prose(90 + i)])) for i, copy in enumerate([changed, added, item[:15]])]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    out = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {r.doc_id: r.score for r in out} == {0: 25 / 40, 1: 21 / 40}
+
+
 def test_line_quality_marginals_match_enumeration():
     chains = line_quality.Chains(["a b\nC!! D\n||| x", "q", None])
     weights, bond = np.random.default_rng(0).normal(size=3 * line_quality.OWN_FEATURES + 1), 0.7
