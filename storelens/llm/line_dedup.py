@@ -2,7 +2,8 @@
 
 A line goes when an earlier line (by document id, then line number) is within
 a few character edits of it: one for short lines, and one more each time the
-length doubles. Equal lines are found by hash. For nearly equal ones, a line
+length doubles. Equal lines of any length are found by hash; blank ones stay,
+since they only part paragraphs. For nearly equal ones, a line
 with ``k`` allowed edits is cut into ``k + 1`` segments: whatever the edits,
 one segment survives them. Segments are filed by line length, and each line
 looks up its own substrings at the few places where a surviving segment of an
@@ -77,6 +78,10 @@ def within_edits(a: Column, b: Column, limit: int) -> Column:
     return F.when(F.abs(la - lb) > limit, False).when(la <= limit, tiny).otherwise(distance <= limit)
 
 
+def _blank(line: Column) -> Column:
+    return ~line.rlike(r"[^\s\p{Z}]")
+
+
 def _allowed(max_edits: int | None, min_chars: int) -> Callable[[Column], Column]:
     """Edits allowed between two lines, by the length of the shorter one."""
     if max_edits is not None:
@@ -112,16 +117,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    max_edits: int | None = None, min_chars: int = 30) -> DataFrame:
     """First occurrences to keep, as ``(id, kept)`` with the sorted line numbers per document.
 
-    Only lines of ``min_chars`` characters or more are compared.
+    Lines under ``min_chars`` characters go only if they equal an earlier one. Blank lines are left out.
     """
     allowed = _allowed(max_edits, min_chars)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("n", "line")).where(F.length("line") >= min_chars)
+    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("n", "line")).where(~_blank(F.col("line")))
     distinct = stored(
         lines.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
-        .agg(F.min(F.struct("id", "n")).alias("x")).select("x.*", "h"), "lines")
+        .agg(F.min(F.struct("id", "n")).alias("x"), F.first(F.length("line") >= min_chars).alias("long"))
+        .select("x.*", "h", "long"), "lines")
     # Rows sharing an id can differ in a line; the hash tells which one is meant.
-    places = distinct.groupBy("id").agg(F.collect_list(F.struct("n", "h")).alias("places"))
+    places = distinct.where("long").groupBy("id").agg(F.collect_list(F.struct("n", "h")).alias("places"))
     compared = stored(
         texts.join(places, "id").withColumn("lines", F.split("text", "\n"))
         .select("id", "lines", F.explode("places").alias("place"))
@@ -164,11 +170,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Lines may differ in one edit from ``min_chars`` characters on, in two from
     twice that length, in three from four times, and so on; ``max_edits`` sets
     one limit for all lengths instead. The shorter of two lines decides.
-    All other columns stay. Lines shorter than ``min_chars`` characters always
-    stay, since one edit makes too much of them. The first occurrence of a line is the one
-    with the smallest id and line number. Null texts stay null with zero
-    lines. Rows sharing an id are treated as one document, so they keep the
-    same lines; rows with a null id lose their compared lines only to others.
+    All other columns stay. Lines under ``min_chars`` characters go only if they
+    equal an earlier one, since one edit makes too much of them; blank lines
+    always stay. The first occurrence of a line is the one with the smallest id
+    and line number. Null texts stay null with zero lines. Rows sharing an id
+    are treated as one document, so they keep the same lines; rows with a null
+    id keep all of theirs.
     """
     kept = repeated_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, max_edits, min_chars) \
         .select(F.col("id").alias("_id"), F.col("kept").alias("_kept"))
@@ -178,7 +185,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = (docs.join(kept, docs[id_col] == kept["_id"], "left")
               .withColumns({"_flags": F.coalesce(flags, F.array().cast("array<boolean>")),
                             "_lines": F.split(F.col(text_col), "\n")}))
-    stays = F.filter("_lines", lambda x, i: (F.length(x) < min_chars) | F.col(id_col).isNull()
+    stays = F.filter("_lines", lambda x, i: _blank(x) | F.col(id_col).isNull()
                      | F.coalesce(F.get("_flags", i), F.lit(False)))
     return joined.withColumn("_stay", stays).withColumns({
         text_col: F.array_join("_stay", "\n"),

@@ -261,9 +261,10 @@ def test_line_dedup_matches_brute_force(spark, max_edits):
     for i, text, _ in rows:
         kept = []
         for line in text.split("\n"):
-            if len(line) < 30 or not any(edits(line, e) <= max_edits for e in earlier if abs(len(e) - len(line)) <= max_edits):
+            near = max_edits if len(line) >= 30 else 0
+            if not line.strip() or not any(edits(line, e) <= near for e in earlier if abs(len(e) - len(line)) <= near and len(e) >= 30 * (near > 0)):
                 kept.append(line)
-            earlier += [line] if len(line) >= 30 else []
+            earlier.append(line)
         want[i] = "\n".join(kept)
     assert {r.doc_id: r.text for r in out.collect()} == want
 
