@@ -123,7 +123,7 @@ def _matches(items: Items, seeds: dict[int, list[tuple[int, int]]], words: np.nd
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
     """Items in blocks of about BLOCK_WORDS words, fetched one partition at a time."""
     block, size = [], 0
-    rows = benchmark.where(F.col(item_col).isNotNull() & F.col(text_col).isNotNull()) \
+    rows = benchmark.where(F.col(text_col).isNotNull()) \
         .select(item_col, text_col).distinct()
     for item, text in rows.toLocalIterator():
         block.append((item, text))
@@ -142,7 +142,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``score`` is the alignment score divided by the item's number of words: 1
     for a full copy. Words are compared in lower case without punctuation.
     Null and empty texts match nothing, nor do items with fewer than
-    ``MIN_WORDS`` words. If several items share an id, one of them is used.
+    ``MIN_WORDS`` words. Texts that share an item id, or have none, count as one
+    item with the best score.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -151,7 +152,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     schema = f"{id_col} {id_type}, {item_col} {item_type}, score double"
     result = spark.createDataFrame([], schema)
     for rows in _blocks(benchmark, item_col, "text"):
-        shared = spark.sparkContext.broadcast(Items(rows))
+        # Texts are searched by number, since ids can repeat or be null.
+        names = spark.sparkContext.broadcast([item for item, _ in rows])
+        shared = spark.sparkContext.broadcast(Items([(i, text) for i, (_, text) in enumerate(rows)]))
 
         def count(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             items = shared.value
@@ -168,15 +171,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         often = {code: n for code, n in counted.collect()}
         chosen = spark.sparkContext.broadcast(shared.value.seeds(often, min_score))
 
-        def search(batches: Iterator[pd.DataFrame], shared=shared, chosen=chosen) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pd.DataFrame], shared=shared, chosen=chosen, names=names) -> Iterator[pd.DataFrame]:
             items = shared.value
             for batch in batches:
-                hits = [(i, item, score) for i, text in zip(batch["id"], batch["text"])
-                        for item, score in _matches(items, chosen.value, items.read(text), min_score).items()]
-                yield pd.DataFrame(hits, columns=[id_col, item_col, "score"])
+                hits = [(i, names.value[n], score) for i, text in zip(batch["id"], batch["text"])
+                        for n, score in _matches(items, chosen.value, items.read(text), min_score).items()]
+                # Without a type of their own, ids beside a null one would turn into floats.
+                yield pd.DataFrame(hits, columns=[id_col, item_col, "score"], dtype=object)
 
         result = result.union(texts.where(F.col("id").isNotNull()).mapInPandas(search, schema))
-    return result
+    return result.groupBy(id_col, item_col).agg(F.max("score").alias("score"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

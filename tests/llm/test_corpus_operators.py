@@ -162,6 +162,15 @@ def test_leaks_found_without_long_unchanged_runs(spark):
     assert {r.doc_id: r.score for r in out} == {0: 25 / 40, 1: 21 / 40}
 
 
+def test_leaks_of_items_with_shared_or_missing_ids(spark):
+    big = 2 ** 60 + 1
+    copies = [" ".join(prose(i, 30).split()) for i in (61, 62, 63)]
+    items = spark.createDataFrame(list(zip([big, big, None], copies)), "item_id long, text string")
+    docs = spark.createDataFrame([*enumerate(copies), (3, copies[0] + " " + copies[1])], "doc_id long, text string")
+    out = [tuple(r) for r in decontamination.contaminated(docs.coalesce(1), items).collect()]
+    assert sorted(out) == [(0, big, 1.0), (1, big, 1.0), (2, None, 1.0), (3, big, 1.0)]
+
+
 def test_line_quality_marginals_match_enumeration():
     chains = line_quality.Chains(["a b\nC!! D\n||| x", "q", None])
     weights, bond = np.random.default_rng(0).normal(size=3 * line_quality.OWN_FEATURES + 1), 0.7
