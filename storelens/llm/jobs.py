@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.llm import (
-    chunk_dedup, decontamination, html_extraction, line_dedup, line_quality, quality_rules, sentencepiece_lattice,
-    simhash, suffix_dedup, token_files,
+    chunk_dedup, conversation_repair, decontamination, html_extraction, line_dedup, line_quality, periodic_runs,
+    product_search, quality_rules, sentencepiece_lattice, simhash, suffix_dedup, token_files,
 )
-from storelens.llm.tables import new_folder
+from storelens.llm.tables import new_folder, stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +76,30 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     folder = new_folder(spark, "token-files")
     token_files.write_tokens(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir), folder)
     return token_files.read_tokens(spark, folder, digest=True)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str, every: int = 100) -> DataFrame:
+    """The ten largest inner products of every vector whose id is divisible by ``every``."""
+    return product_search.top_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % every == 0)
+
+
+def looping_texts(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the longest one, and digests of all runs and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periodic_runs.collapse_runs(docs).withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.start")).alias("start"),
+        F.col("_longest.length").alias("length"), (-F.col("_longest.period")).alias("period"),
+        F.floor(1000 * F.col("_longest.length") / -F.col("_longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and digest of the repaired text of every conversation, also of those without turns."""
+    plans = stored(conversation_repair.plan_repairs(turns, conversations), "repair-plans")
+    digests = conversation_repair.transcript_digests(conversation_repair.apply_repairs(turns, plans))
+    same = plans["conv_id"].eqNullSafe(digests["conv_id"])
+    return plans.join(digests, same, "left").select(
+        plans["conv_id"], "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
