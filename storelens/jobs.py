@@ -8,6 +8,8 @@ for jobs that write, the rows they wrote). Tenant-level jobs take
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import (
@@ -15,8 +17,8 @@ from storelens.operators import (
 )
 from storelens.operators import baskets as basket_ops
 from storelens.plans import reports
+from storelens.sources import csv_files, uploads
 from storelens.sources import ingest as _ingest
-from storelens.sources import uploads
 from storelens.sources.store import Store
 from storelens.streaming import jobs as _streaming
 
@@ -376,6 +378,11 @@ def upload_ingest(spark: SparkSession, store_dir: str) -> DataFrame:
     return _ingest.upload_ingest(spark, store_dir)
 
 
+def load_csv_files(spark: SparkSession, store_dir: str, shops: Iterable[csv_files.ShopFiles]) -> DataFrame:
+    """Load each business's three CSV files into a writable or new store (see :mod:`storelens.sources.csv_files`)."""
+    return csv_files.load_csv_files(spark, store_dir, shops)
+
+
 def upload_stream_ingest(spark: SparkSession, arrivals_dir: str, store_dir: str,
                          state_dir: str) -> DataFrame:
     return _streaming.upload_stream_ingest(spark, arrivals_dir, store_dir, state_dir)
