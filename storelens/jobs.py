@@ -408,6 +408,11 @@ def tenant_dashboard(spark: SparkSession, store_dir: str, out_dir: str, business
     return reports.tenant_dashboard(_open(spark, store_dir), _f(business_id, filters), out_dir)
 
 
+def nightly_refresh(spark: SparkSession, store_dir: str) -> DataFrame:
+    """See :func:`storelens.plans.reports.nightly_refresh`; needs a writable store."""
+    return reports.nightly_refresh(spark, store_dir)
+
+
 def export_order_details(spark: SparkSession, store_dir: str, out_dir: str, business_id: int = 1,
                          **filters) -> DataFrame:
     return reports.export_order_details(_open(spark, store_dir), _f(business_id, filters), out_dir)

@@ -1,9 +1,12 @@
-"""Multi-table jobs: the tenant report, the dashboard refresh and the CSV export.
+"""Multi-table jobs: the tenant report, the dashboard, the nightly refresh and the CSV export.
 
 Both the report and the dashboard first take a snapshot of the tenant's
 stored rows (order lines, customers, products and the registry), write
-it once as Parquet, and run every section against that snapshot. All sections therefore
-describe one consistent state of the data, and each reads only the columns it needs.
+it once as Parquet, and run every section against that snapshot. All four tables show the version of
+the store that was current when it was opened, so all sections describe one consistent
+state of the data, whatever is loaded meanwhile; each reads only the columns it needs.
+
+The nightly refresh brings a whole store up to date before such jobs run.
 """
 
 from __future__ import annotations
@@ -19,16 +22,17 @@ from storelens.operators import (
     baskets, customers, inventory, ltv, sales, similarity,
 )
 from storelens.operators.base import Filters, order_details
-from storelens.operators.datasets import CSV_OPTIONS, CSV_READ_OPTIONS
+from storelens.operators.datasets import CSV_OPTIONS, CSV_READ_OPTIONS, record_dataset_state
+from storelens.operators.tenants import all_tenant_kpis
+from storelens.sources.ingest import upload_ingest
 from storelens.sources.store import ORDER_DETAILS_COLUMNS, Store
 
 
 def snapshot(store: Store, business_id: int) -> Store:
     """A store view over written copies of one tenant's tables."""
-    snap = Store(store.spark, store.root)
-    for name in ("order_lines", "users", "products", "datasets"):
-        snap._cache[name] = stored(store.table(name).where(F.col("business_id") == F.lit(business_id)))
-    return snap
+    return store.with_tables(**{
+        name: stored(store.table(name).where(F.col("business_id") == F.lit(business_id)))
+        for name in ("order_lines", "users", "products", "datasets")})
 
 
 Section = tuple[str, Callable[[], DataFrame]]
@@ -105,6 +109,18 @@ def tenant_dashboard(store: Store, filters: Filters, out_dir: str) -> DataFrame:
     return _write_sections(store.spark, panels, out_dir, "panel")
 
 
+def nightly_refresh(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Apply delete and restore requests, load waiting uploads, and return every tenant's headline figures.
+
+    Requests come first, so they never reach a dataset that this run registers; later
+    runs can't take an old request for a new dataset either, because loading
+    gives out no id that a request names. Running it again without new uploads or requests changes nothing.
+    """
+    record_dataset_state(Store.open(spark, store_dir))
+    upload_ingest(spark, store_dir)
+    return all_tenant_kpis(Store.open(spark, store_dir))
+
+
 def export_order_details(store: Store, filters: Filters, out_dir: str) -> DataFrame:
     """Write the filtered order details as one headed CSV file, newest first.
 

@@ -151,6 +151,7 @@ SCHEMAS = {
 }
 
 FACT_TABLES = ("users", "products", "order_lines")
+VERSION_TABLES = ("upload_ledger", "dataset_flags")
 
 
 def exists(path: str) -> bool:
@@ -160,6 +161,13 @@ def exists(path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def make_folder(path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(place)
+
+
 def table_path(root: str, name: str) -> str | None:
     """Locate a table under ``root`` as ``name.parquet`` or ``name/``."""
     for candidate in (f"{root}/{name}.parquet", f"{root}/{name}"):
@@ -189,7 +197,12 @@ def current_loads(ledger: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Store:
-    """Lazy handles on the stored tables of one store directory."""
+    """Lazy handles on the stored tables of one store directory.
+
+    An opened store is one version of the data: the list of finished loads and
+    the deleted flags are looked up once, and every table shows the rows that these allow, however much
+    later it is read. Open the store again to see newer loads and deletes.
+    """
 
     spark: SparkSession
     root: str
@@ -199,9 +212,15 @@ class Store:
     def open(cls, spark: SparkSession, root: str) -> "Store":
         if not exists(root):
             raise FileNotFoundError(f"no store at {root}")
-        return cls(spark, root.rstrip("/"))
+        store = cls(spark, root.rstrip("/"))
+        for name in VERSION_TABLES:
+            # Reading a table keeps the files found now; a missing one stays missing.
+            store._cache[name] = read_table(spark, store.root, name) if table_path(store.root, name) else None
+        return store
 
     def table(self, name: str) -> DataFrame:
+        if name in VERSION_TABLES and self._cache.get(name) is None:
+            return self.spark.createDataFrame([], SCHEMAS[name])
         if name not in self._cache:
             df = read_table(self.spark, self.root, name)
             if name in FACT_TABLES or name == "upload_errors":
@@ -215,13 +234,13 @@ class Store:
         """Rows stored before the first load, and those of each upload's newest finished load.
 
         With ``clearing``, rows that a later ``clear_data`` upload of their
-        tenant replaced are hidden. The ledger has one row per load and is
-        absent from stores that were never loaded into.
+        tenant replaced are hidden. The ledger has one row per load. Whether the store was ever
+        loaded into is looked up after the files of ``df``, as these may hold rows of a load that began since.
         """
         if table_path(self.root, "upload_attempts") is None:
             return df
         first = read_table(self.spark, self.root, "upload_attempts").select(F.min("load_id")).scalar()
-        loads = current_loads(read_table(self.spark, self.root, "upload_ledger")).withColumn(
+        loads = current_loads(self.table("upload_ledger")).withColumn(
             "_order", F.struct("requested_at", "upload_id"))
         clears = loads.where("cleared").groupBy("business_id").agg(F.max("_order").alias("_clear"))
         if clearing:
@@ -235,16 +254,15 @@ class Store:
 
     def _registry(self, df: DataFrame) -> DataFrame:
         """Registered datasets and loaded uploads, with the newest recorded deleted flags."""
-        if table_path(self.root, "upload_ledger") is not None:
-            loads = current_loads(read_table(self.spark, self.root, "upload_ledger"))
+        if self._cache["upload_ledger"] is not None:
+            loads = current_loads(self.table("upload_ledger"))
             df = df.unionByName(loads.select(
                 F.col("dataset_id").alias("id"), "business_id",
                 F.concat(F.lit("upload "), F.col("upload_id").cast("string")).alias("dataset_name"), "status",
                 F.lit(False).alias("is_deleted"), F.col("requested_at").alias("created_at"),
                 "total_rows", "inserted_rows", "failed_rows", "processing_time"))
-        if table_path(self.root, "dataset_flags") is not None:
-            flags = read_table(self.spark, self.root, "dataset_flags").groupBy("id").agg(
-                F.max_by("is_deleted", "version").alias("_flag"))
+        if self._cache["dataset_flags"] is not None:
+            flags = self.table("dataset_flags").groupBy("id").agg(F.max_by("is_deleted", "version").alias("_flag"))
             df = df.join(flags, "id", "left").withColumn("is_deleted", F.coalesce("_flag", "is_deleted")) \
                 .select(*df.columns)
         return df
@@ -283,10 +301,11 @@ class Store:
 
     def with_datasets(self, datasets: DataFrame) -> "Store":
         """A view of this store with another registry (e.g. after soft deletes)."""
-        other = Store(self.spark, self.root)
-        other._cache.update(self._cache)
-        other._cache["datasets"] = datasets
-        return other
+        return self.with_tables(datasets=datasets)
+
+    def with_tables(self, **tables: DataFrame) -> "Store":
+        """This version of the store with other rows in some tables."""
+        return Store(self.spark, self.root, self._cache | tables)
 
 
 # Column layout of order-detail exports.
