@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import (
-    base, customers, datasets, inventory, ltv, sales, scenarios, similarity, tenants,
+    base, customers, datasets, inventory, ltv, retention, sales, scenarios, similarity, tenants,
 )
 from storelens.operators import baskets as basket_ops
 from storelens.plans import reports
@@ -295,6 +295,11 @@ def all_tenant_ltv_predictions(spark: SparkSession, store_dir: str,
     return ltv.all_tenant_ltv_predictions(_open(spark, store_dir), model_dir=model_dir)
 
 
+def ltv_model_registry(spark: SparkSession, store_dir: str, model_dir: str) -> DataFrame:
+    """Fit, measure and save one model per tenant under ``model_dir`` and list them."""
+    return ltv.ltv_model_registry(_open(spark, store_dir), model_dir)
+
+
 def approx_distinct_customers(spark: SparkSession, store_dir: str) -> DataFrame:
     return tenants.approx_distinct_customers(_open(spark, store_dir))
 
@@ -336,6 +341,18 @@ def key_audit(spark: SparkSession, store_dir: str) -> DataFrame:
     return datasets.key_audit(_open(spark, store_dir))
 
 
+def dataset_overlap(spark: SparkSession, store_dir: str) -> DataFrame:
+    return datasets.dataset_overlap(_open(spark, store_dir))
+
+
+def cohort_retention(spark: SparkSession, store_dir: str) -> DataFrame:
+    return retention.cohort_retention(_open(spark, store_dir))
+
+
+def churn_backtest(spark: SparkSession, store_dir: str) -> DataFrame:
+    return retention.churn_backtest(_open(spark, store_dir))
+
+
 def _upload_inputs(spark: SparkSession, store_dir: str):
     store = _open(spark, store_dir)
     return store.upload_lines, store.upload_requests
@@ -365,6 +382,10 @@ def reject_rows(spark: SparkSession, store_dir: str) -> DataFrame:
     return uploads.reject_rows(*_upload_inputs(spark, store_dir))
 
 
+def upload_error_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    return uploads.upload_error_summary(*_upload_inputs(spark, store_dir))
+
+
 def quarantine_rejects(spark: SparkSession, store_dir: str) -> DataFrame:
     """Load waiting uploads into a writable store and list the lines that its ``upload_errors`` table holds."""
     _ingest.upload_ingest(spark, store_dir)

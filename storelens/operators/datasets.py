@@ -14,7 +14,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import money_sum
 from storelens.functions.lineage import cut
+from storelens.operators.base import active_lines
 from storelens.sources.store import Store
 
 ACTIONS = {"delete": True, "restore": False}
@@ -212,6 +214,33 @@ def key_audit(store: Store) -> DataFrame:
             .orderBy("business_id", "check_name"))
 
 
+def dataset_overlap(store: Store) -> DataFrame:
+    """Pairs of a tenant's active uploads that hold the same order lines, and the revenue counted twice.
+
+    Every different line is first reduced to the set of uploads that hold it, and lines are
+    counted per set. Pairs are made once per set, not per line, so a file uploaded
+    fifty times costs one set of fifty.
+    """
+    lines = active_lines(store, None)
+    content = [c for c in lines.columns if c != "dataset_id"]
+    holders = lines.groupBy(*content).agg(F.array_sort(F.collect_set("dataset_id")).alias("_sets"))
+    sets = cut(holders.groupBy("business_id", "_sets").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("total_amount").alias("_amount")))
+    sizes = sets.select("business_id", "_lines", F.explode("_sets").alias("_id")).groupBy("business_id", "_id").agg(
+        F.sum("_lines").alias("_size"))
+    pairs = (sets.where(F.size("_sets") > 1)
+             .select("*", F.posexplode("_sets").alias("_i", "dataset_a"))
+             .select("*", F.explode(F.slice("_sets", F.col("_i") + 2, F.size("_sets"))).alias("dataset_b"))
+             .groupBy("business_id", "dataset_a", "dataset_b")
+             .agg(F.sum("_lines").alias("shared_lines"), money_sum(F.col("_amount")).alias("shared_revenue")))
+    for side in ("a", "b"):
+        size = sizes.select("business_id", F.col("_id").alias(f"dataset_{side}"), F.col("_size").alias(f"lines_{side}"))
+        pairs = pairs.join(size, ["business_id", f"dataset_{side}"])
+    return pairs.select("business_id", "dataset_a", "dataset_b", "lines_a", "lines_b", "shared_lines", "shared_revenue",
+                        (F.col("shared_lines") / F.least("lines_a", "lines_b")).alias("share")) \
+        .orderBy("dataset_a", "dataset_b")
+
+
 # Reference SQL (DuckDB dialect).
 
 DATASET_STATE_SQL = """
@@ -278,3 +307,17 @@ f AS (
     WHERE NOT EXISTS (SELECT 1 FROM datasets d WHERE d.business_id = r.business_id AND d.id = r.dataset_id) GROUP BY 1)
 SELECT chk.business_id, chk.check_name, coalesce(f.v, 0)::BIGINT AS violations
 FROM chk LEFT JOIN f USING (business_id, check_name) ORDER BY 1, 2"""
+
+DATASET_OVERLAP_SQL = """
+WITH l AS (
+  SELECT DISTINCT o.* FROM order_lines o JOIN datasets d ON d.business_id = o.business_id AND d.id = o.dataset_id
+  WHERE coalesce(d.is_deleted, false) = false),
+n AS (SELECT dataset_id, count(*) AS lines FROM l GROUP BY 1)
+SELECT a.business_id, a.dataset_id AS dataset_a, b.dataset_id AS dataset_b, any_value(na.lines) AS lines_a,
+       any_value(nb.lines) AS lines_b, count(*) AS shared_lines,
+       CAST(sum(a.total_amount) AS DECIMAL(28,4)) AS shared_revenue,
+       count(*) / least(any_value(na.lines), any_value(nb.lines)) AS share
+FROM l a JOIN l b USING (business_id, order_id, user_id, product_id, quantity, order_date, total_amount,
+                         payment_method, order_status)
+JOIN n na ON na.dataset_id = a.dataset_id JOIN n nb ON nb.dataset_id = b.dataset_id
+WHERE a.dataset_id < b.dataset_id GROUP BY 1, 2, 3 ORDER BY 2, 3"""

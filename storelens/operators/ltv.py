@@ -7,6 +7,10 @@ bounded by the date span, not by how much a heavy buyer orders.
 
 Models are MLlib ``GBTRegressor`` fits, one per tenant. Small tenants (fewer
 than 8 returning customers) use the rule of thumb instead.
+
+Jobs over all tenants keep the fitted trees as a table of leaves: a leaf is the
+range of each feature that leads to it, and what it adds to the prediction. Joined by
+tenant, that table scores or measures everybody in one pass, however many tenants there are.
 """
 
 from __future__ import annotations
@@ -15,14 +19,15 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions.columns import MONEY_SUM
+from storelens.functions.lineage import stored
 from storelens.functions.ranking import positions
 from storelens.operators.base import BASE_CTES as _CTES
 from storelens.operators.base import Filters, active_datasets, active_lines, resolved_users
@@ -120,7 +125,7 @@ def _fit(features: DataFrame) -> tuple[PipelineModel | None, int]:
         return None, n
     try:
         return _pipeline(n).fit(eligible), n
-    except Exception:  # a failed fit falls back to the rule of thumb
+    except IllegalArgumentException:  # rows that no tree can be fitted on; lost executors are no such reason
         return None, n
 
 
@@ -155,7 +160,7 @@ _PRED_COLS = ["user_id", "name", "age", "gender", "country", "first_purchase_dat
 def ltv_predictions(store: Store, filters: Filters = Filters(), model_dir: str | None = None) -> DataFrame:
     """Boosted-tree predictions of later spend for every customer, highest LTV first."""
     b = filters.business_id
-    feats = features_all(store, b).persist()
+    feats = stored(features_all(store, b))
     model, n = _fit(feats)
     if model_dir:
         save_model(store.spark, model, model_dir, n, b)
@@ -163,32 +168,115 @@ def ltv_predictions(store: Store, filters: Filters = Filters(), model_dir: str |
             .orderBy(F.col("predicted_total_ltv").desc(), F.col("user_id").asc()))
 
 
-def ltv_metrics(store: Store, filters: Filters = Filters()) -> DataFrame:
-    """MAE and R squared of the model: on a hash hold-out (16+) or training rows (8-15)."""
+LEAF_COLUMNS = ("business_id long, trial boolean, measured boolean, tree int, leaf int, low array<double>, high array<double>, "
+                "value double")
+
+
+def _leaves(model: PipelineModel, business_id: int, trial: bool, measured: bool) -> list[tuple]:
+    """The leaves of a fitted model, as rows of LEAF_COLUMNS; ``measured`` if its errors are reported."""
+    rows: list[tuple] = []
+
+    def visit(node, tree: int, weight: float, low: list[float], high: list[float]) -> None:
+        if node.getClass().getSimpleName() == "LeafNode":
+            rows.append((business_id, trial, measured, tree, len(rows), low, high, weight * node.prediction()))
+            return
+        feature, limit = node.split().featureIndex(), node.split().threshold()
+        visit(node.leftChild(), tree, weight, low, [min(h, limit) if i == feature else h for i, h in enumerate(high)])
+        visit(node.rightChild(), tree, weight, [max(v, limit) if i == feature else v for i, v in enumerate(low)], high)
+
+    fitted = model.stages[-1]
+    for tree, (part, weight) in enumerate(zip(fitted.trees, fitted.treeWeights)):
+        visit(part._java_obj.rootNode(), tree, weight, [-math.inf] * len(FEATURES), [math.inf] * len(FEATURES))
+    return rows
+
+
+def _with_prediction(customers: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Add ``_pred``, the sum of the leaves that a customer falls into; null without a model."""
+    models = leaves.groupBy("business_id").agg(
+        F.array_sort(F.collect_list(F.struct("tree", "leaf", "low", "high", "value"))).alias("_leaves"))
+
+    def inside(leaf):
+        found = F.lit(True)
+        for i, name in enumerate(FEATURES):
+            value = F.col(name).cast("double")
+            found = found & (value > leaf["low"][i]) & (value <= leaf["high"][i])
+        return found
+
+    total = F.aggregate("_leaves", F.lit(0.0), lambda sum_, leaf: F.when(inside(leaf), sum_ + leaf["value"]).otherwise(sum_))
+    return customers.join(models, "business_id", "left").withColumn("_pred", total).drop("_leaves")
+
+
+def fit_models(store: Store, business_id: int | None = None, measure: bool = True,
+               parallelism: int = 4) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fit and measure one model per tenant: (customers' features, leaves, models).
+
+    With LARGE_TRAIN eligible customers, a quarter is held out, chosen by a hash of the
+    customer; a trial model fitted on the others is measured on it, and then the model
+    itself is fitted on all. With fewer, the model is measured on its own
+    training rows. The fits run side by side as Spark jobs.
+    """
     spark = store.spark
-    schema = "method string, eligible bigint, n_eval bigint, mae double, r2 double"
-    feats = features_all(store, filters.business_id)
-    eligible = _model_input(feats.where(F.col("days_on_books") > INITIAL_DAYS)).persist()
-    n = eligible.count()
-    if n < MIN_TRAIN:
-        return spark.createDataFrame([("heuristic", n, 0, None, None)], schema)
-    if n >= LARGE_TRAIN:
-        n_hold = int(math.ceil(HOLDOUT_SHARE * n))
-        ranked = positions(eligible.withColumn("_h", F.xxhash64("user_id")), ["business_id"],
-                           [F.col("_h").asc(), F.col("user_id").asc()], name="_hpos")
-        test = ranked.where(F.col("_hpos") <= n_hold)
-        train = ranked.where(F.col("_hpos") > n_hold)
-        method = "holdout"
-    else:
-        train = test = eligible
-        method = "training"
-    model = _pipeline(n).fit(train)
-    pred = model.transform(test)
-    mae = RegressionEvaluator(labelCol="_label", predictionCol="_pred", metricName="mae").evaluate(pred)
-    r2 = RegressionEvaluator(labelCol="_label", predictionCol="_pred", metricName="r2").evaluate(pred)
-    n_eval = test.count()
-    r2v = None if r2 is None or math.isnan(r2) else round(r2, 3)
-    return spark.createDataFrame([(method, n, n_eval, round(mae, 2), r2v)], schema)
+    feats = features_all(store, business_id)
+    ranked = positions(feats.withColumns({"_open": F.col("days_on_books") > INITIAL_DAYS, "_h": F.xxhash64("user_id")}),
+                       ["business_id", "_open"], [F.col("_h").asc(), F.col("user_id").asc()], name="_place")
+    sizes = feats.groupBy("business_id").agg(F.count_if(F.col("days_on_books") > INITIAL_DAYS).alias("eligible"))
+    held = F.when(F.col("eligible") >= LARGE_TRAIN, F.ceil(F.col("eligible") * HOLDOUT_SHARE)).otherwise(0)
+    customers = stored(ranked.join(sizes, "business_id")
+                       .withColumn("_held", F.col("_open") & (F.col("_place") <= held)).drop("_h", "_place", "_open"))
+    sizes = customers.select("business_id", "eligible").distinct().collect()  # one row per tenant
+
+    def fit(job: tuple[int, bool, bool]) -> list[tuple]:
+        tenant, trial, measured = job
+        rows = customers.where(F.col("business_id") == F.lit(tenant))
+        model, _ = _fit(rows.where(~F.col("_held")) if trial else rows)
+        return _leaves(model, tenant, trial, measured) if model else []
+
+    jobs = [(r.business_id, trial, trial or r.eligible < LARGE_TRAIN) for r in sizes for trial in (True, False)
+            if r.eligible >= (LARGE_TRAIN if trial else MIN_TRAIN) and (measure or not trial)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = [row for leaves in pool.map(fit, jobs) for row in leaves]
+    leaves = stored(spark.createDataFrame(rows, LEAF_COLUMNS).coalesce(1))
+
+    large = F.col("eligible") >= LARGE_TRAIN
+    measured = customers.where(F.when(large, F.col("_held")).otherwise(F.col("days_on_books") > INITIAL_DAYS))
+    measured = _with_prediction(measured, leaves.where("measured"))
+    actual, error = F.col("future_spent").cast("double"), F.col("future_spent").cast("double") - F.col("_pred")
+    quality = measured.where("_pred is not null").groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n_eval"), F.round(F.avg(F.abs(error)), 2).alias("mae"),
+        F.round(1 - F.try_divide(F.avg(error * error), F.var_pop(actual)), 3).alias("r2"))
+    fitted = leaves.where(~F.col("trial")).select("business_id", F.lit(True).alias("_fitted")).distinct()
+    models = (customers.select("business_id", "eligible").distinct()
+              .join(fitted, "business_id", "left").join(quality, "business_id", "left")
+              .select("business_id", F.when(F.col("_fitted").isNull(), "heuristic").when(large, "holdout")
+                      .otherwise("training").alias("method"), "eligible",
+                      F.when(F.col("_fitted"), F.col("eligible")).otherwise(0).alias("training_size"),
+                      F.coalesce("n_eval", F.lit(0)).alias("n_eval"), "mae", "r2"))
+    return customers, leaves, models
+
+
+def ltv_model_registry(store: Store, model_dir: str) -> DataFrame:
+    """Fit, measure and save every tenant's model, and list what was saved.
+
+    ``model_dir/trees`` holds the leaves of the models, ``model_dir/models`` one row per tenant: method,
+    eligible customers, training size, and the error on ``n_eval`` customers.
+    """
+    _, leaves, models = fit_models(store)
+    save_trees(leaves, model_dir)
+    models.coalesce(1).write.parquet(f"{model_dir}/models")
+    return store.spark.read.parquet(f"{model_dir}/models").orderBy("business_id")
+
+
+def save_trees(leaves: DataFrame, model_dir: str) -> None:
+    leaves.where(~F.col("trial")).drop("trial", "measured").coalesce(1).write.parquet(f"{model_dir}/trees")
+
+
+def ltv_metrics(store: Store, filters: Filters = Filters()) -> DataFrame:
+    """MAE and R squared of the tenant's model: on a hash hold-out (16+) or training rows (8-15)."""
+    _, _, models = fit_models(store, filters.business_id)
+    nobody = store.spark.range(1).select(F.lit("heuristic").alias("method"), F.lit(0).cast("long").alias("eligible"),
+                                         F.lit(0).cast("long").alias("n_eval"))
+    found = models.select("method", "eligible", "n_eval", "mae", "r2")
+    return found.unionByName(nobody, allowMissingColumns=True).orderBy(F.desc("eligible"), F.desc("n_eval")).limit(1)
 
 
 def ltv_distribution(store: Store, filters: Filters = Filters(),
@@ -220,41 +308,23 @@ def _bracket_labels(edges: list[float]) -> list[str]:
     return labels
 
 
-def all_tenant_ltv_predictions(store: Store, model_dir: str | None = None,
-                               parallelism: int = 4) -> DataFrame:
-    """One model per tenant, every tenant's customers scored in one result.
+def all_tenant_ltv_predictions(store: Store, model_dir: str | None = None) -> DataFrame:
+    """One model per tenant, every tenant's customers scored in one pass over the table of leaves.
 
-    Tenants with enough returning customers are fitted concurrently (Spark
-    schedules the jobs side by side); the others use the rule of thumb.
+    Tenants without a model use the rule of thumb. The trees are saved in ``model_dir`` if given.
     """
-    feats = features_all(store, None).persist()
-    eligible = (feats.where(F.col("days_on_books") > INITIAL_DAYS)
-                .groupBy("business_id").agg(F.count(F.lit(1)).alias("n")))
-    fit_tenants = [(r["business_id"], r["n"]) for r in
-                   eligible.where(F.col("n") >= MIN_TRAIN).collect()]  # one row per tenant
-
-    def fit_one(item):
-        b, _ = item
-        tenant = feats.where(F.col("business_id") == F.lit(b))
-        model, n = _fit(tenant)
-        if model_dir:
-            save_model(store.spark, model, f"{model_dir}/business_id={b}", n, b)
-        return b, model
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = list(pool.map(fit_one, fit_tenants))
-    cols = ["business_id", "user_id", "initial_spent", "future_spent", "predicted_future_spent",
-            "predicted_total_ltv", "actual_total_spent", "method"]
-    fitted = {b for b, m in models if m is not None}
-    parts = [_score(feats.where(~F.col("business_id").isin(list(fitted)) if fitted else F.lit(True)),
-                    None).select(*cols)]
-    for b, m in models:
-        if m is not None:
-            parts.append(_score(feats.where(F.col("business_id") == F.lit(b)), m).select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    customers, leaves, _ = fit_models(store, measure=False)
+    if model_dir:
+        save_trees(leaves, model_dir)
+    scored = _heuristic_cols(_with_prediction(customers, leaves))
+    known = F.col("_pred").isNotNull()
+    later = F.when(known, F.round(F.greatest(F.lit(0.0), F.col("_pred")), 2)).otherwise(F.col("predicted_future_spent"))
+    total = F.when(known, F.round(F.col("initial_spent").cast("double") + F.col("predicted_future_spent"), 2)) \
+        .otherwise(F.col("predicted_total_ltv"))
+    return (scored.withColumn("predicted_future_spent", later).withColumn("predicted_total_ltv", total)
+            .select("business_id", "user_id", "initial_spent", "future_spent", "predicted_future_spent",
+                    "predicted_total_ltv", "actual_total_spent",
+                    F.when(known, "model").otherwise("heuristic").alias("method")))
 
 
 # Reference SQL (DuckDB dialect) for tenant 1.
