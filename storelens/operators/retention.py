@@ -48,7 +48,7 @@ def churn_backtest(store: Store) -> DataFrame:
         start, end = F.date_add("order_date", low), F.col("_next")  # no end: still away today
         if high is not None:
             end = F.least(end, F.date_add("order_date", high + 1))
-        near = F.greatest(start, F.date_sub("_next", RETURN_DAYS))
+        near = F.when(F.col("_next").isNotNull(), F.greatest(start, F.date_sub("_next", RETURN_DAYS)))
         counted = end.isNull() | (start < end)
         steps += [F.when(when, F.struct(F.lit(status).alias("status"), day.alias("day"), F.lit(customers).alias("customers"),
                                         F.lit(returned).alias("returned")))
