@@ -399,6 +399,11 @@ def upload_ingest(spark: SparkSession, store_dir: str) -> DataFrame:
     return _ingest.upload_ingest(spark, store_dir)
 
 
+def store_compaction(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Load waiting uploads and rewrite a writable store without replaced rows."""
+    return _ingest.store_compaction(spark, store_dir)
+
+
 def load_csv_files(spark: SparkSession, store_dir: str, shops: Iterable[csv_files.ShopFiles]) -> DataFrame:
     """Load each business's three CSV files into a writable or new store (see :mod:`storelens.sources.csv_files`)."""
     return csv_files.load_csv_files(spark, store_dir, shops)

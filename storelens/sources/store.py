@@ -11,7 +11,7 @@ projections down into the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,6 +135,12 @@ DATASET_FLAGS_SCHEMA = T.StructType([
     T.StructField("version", T.TimestampType()),
 ])
 
+STORE_VERSIONS_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("last_load", T.LongType()),
+])
+
 SCHEMAS = {
     "order_lines": ORDER_LINES_SCHEMA,
     "users": USERS_SCHEMA,
@@ -148,6 +154,7 @@ SCHEMAS = {
     "upload_ledger": UPLOAD_LEDGER_SCHEMA,
     "upload_attempts": UPLOAD_ATTEMPTS_SCHEMA,
     "dataset_flags": DATASET_FLAGS_SCHEMA,
+    "store_versions": STORE_VERSIONS_SCHEMA,
 }
 
 FACT_TABLES = ("users", "products", "order_lines")
@@ -202,17 +209,26 @@ class Store:
     An opened store is one version of the data: the list of finished loads and
     the deleted flags are looked up once, and every table shows the rows that these allow, however much
     later it is read. Open the store again to see newer loads and deletes.
+
+    Users, products and order lines lie in ``data_root``. Compacting the store writes them to a new
+    folder, in which loads up to ``last_load`` are settled: their rows are shown as they are.
     """
 
     spark: SparkSession
     root: str
+    data_root: str
+    last_load: int = 0
     _cache: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Store":
         if not exists(root):
             raise FileNotFoundError(f"no store at {root}")
-        store = cls(spark, root.rstrip("/"))
+        root = root.rstrip("/")
+        newest = None
+        if table_path(root, "store_versions"):
+            newest = read_table(spark, root, "store_versions").orderBy(F.desc("version")).first()
+        store = cls(spark, root, f"{root}/{newest.folder}", newest.last_load) if newest else cls(spark, root, root)
         for name in VERSION_TABLES:
             # Reading a table keeps the files found now; a missing one stays missing.
             store._cache[name] = read_table(spark, store.root, name) if table_path(store.root, name) else None
@@ -222,7 +238,7 @@ class Store:
         if name in VERSION_TABLES and self._cache.get(name) is None:
             return self.spark.createDataFrame([], SCHEMAS[name])
         if name not in self._cache:
-            df = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.data_root if name in FACT_TABLES else self.root, name)
             if name in FACT_TABLES or name == "upload_errors":
                 df = self._visible(df, clearing=name in FACT_TABLES)
             elif name == "datasets":
@@ -237,20 +253,34 @@ class Store:
         tenant replaced are hidden. The ledger has one row per load. Whether the store was ever
         loaded into is looked up after the files of ``df``, as these may hold rows of a load that began since.
         """
+        settled = self.last_load if clearing else 0
         if table_path(self.root, "upload_attempts") is None:
             return df
-        first = read_table(self.spark, self.root, "upload_attempts").select(F.min("load_id")).scalar()
-        loads = current_loads(self.table("upload_ledger")).withColumn(
-            "_order", F.struct("requested_at", "upload_id"))
-        clears = loads.where("cleared").groupBy("business_id").agg(F.max("_order").alias("_clear"))
+        attempts = read_table(self.spark, self.root, "upload_attempts").where(F.col("load_id") > settled)
+        if settled and attempts.isEmpty():
+            return df
+        loads = current_loads(self.table("upload_ledger")).withColumn("_order", F.struct("requested_at", "upload_id"))
+        shown = F.lit(True)
         if clearing:
-            loads = loads.join(clears, "business_id", "left").where("_clear is null or _order >= _clear")
-        loads = loads.select("business_id", F.col("load_id").alias("dataset_id"), F.col("dataset_id").alias("_dataset"))
-        older = F.coalesce(F.col("dataset_id") < first, F.lit(True))
-        rows = df.join(loads, ["business_id", "dataset_id"], "left").where(older | F.col("_dataset").isNotNull())
+            clears = loads.where("cleared").groupBy("business_id").agg(
+                F.max("_order").alias("_clear"), F.max(F.when(F.col("load_id") > settled, F.col("_order"))).alias("_new_clear"))
+            loads = loads.join(clears, "business_id", "left")
+            shown = F.coalesce(F.col("_order") >= F.when(F.col("load_id") > settled, F.col("_clear"))
+                               .otherwise(F.col("_new_clear")), F.lit(True))
+        # New loads are found by their load id, settled ones by the dataset id that their rows now bear.
+        known = loads.select("business_id", F.when(F.col("load_id") > settled, F.col("load_id")).otherwise(F.col("dataset_id"))
+                             .alias("dataset_id"), F.col("dataset_id").alias("_dataset"), shown.alias("_shown"))
+        if settled:
+            replaced = loads.where((F.col("load_id") > settled) & (F.col("dataset_id") <= settled))
+            known = known.unionByName(replaced.select("business_id", "dataset_id", F.col("dataset_id").alias("_dataset"),
+                                                      F.lit(False).alias("_shown")))
+        older = F.coalesce(F.col("dataset_id") < attempts.select(F.min("load_id")).scalar(), F.lit(True))
+        rows = df.join(known, ["business_id", "dataset_id"], "left")
         if clearing:
-            rows = rows.join(clears, "business_id", "left").where(F.col("_dataset").isNotNull() | F.col("_clear").isNull())
-        return rows.withColumn("dataset_id", F.coalesce("_dataset", "dataset_id")).select(*df.columns)
+            rows = rows.join(clears.select("business_id", "_new_clear"), "business_id", "left")
+            older = older & F.col("_new_clear").isNull()
+        return rows.where(F.coalesce("_shown", older)).withColumn("dataset_id", F.coalesce("_dataset", "dataset_id")) \
+            .select(*df.columns)
 
     def _registry(self, df: DataFrame) -> DataFrame:
         """Registered datasets and loaded uploads, with the newest recorded deleted flags."""
@@ -305,7 +335,7 @@ class Store:
 
     def with_tables(self, **tables: DataFrame) -> "Store":
         """This version of the store with other rows in some tables."""
-        return Store(self.spark, self.root, self._cache | tables)
+        return replace(self, _cache=self._cache | tables)
 
 
 # Column layout of order-detail exports.
