@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import (
-    base, customers, datasets, inventory, ltv, retention, sales, scenarios, similarity, tenants,
+    base, customers, datasets, inventory, ltv, recommendations, retention, sales, scenarios, similarity, tenants,
 )
 from storelens.operators import baskets as basket_ops
 from storelens.plans import reports
@@ -345,6 +345,10 @@ def dataset_overlap(spark: SparkSession, store_dir: str) -> DataFrame:
     return datasets.dataset_overlap(_open(spark, store_dir))
 
 
+def product_recommendations(spark: SparkSession, store_dir: str) -> DataFrame:
+    return recommendations.product_recommendations(_open(spark, store_dir))
+
+
 def cohort_retention(spark: SparkSession, store_dir: str) -> DataFrame:
     return retention.cohort_retention(_open(spark, store_dir))
 

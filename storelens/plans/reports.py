@@ -11,13 +11,14 @@ The nightly refresh brings a whole store up to date before such jobs run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.lineage import cut, stored
+from storelens.functions.lineage import cut, ensure_checkpoint_dir, stored
 from storelens.operators import (
     baskets, customers, inventory, ltv, sales, similarity,
 )
@@ -124,10 +125,28 @@ def nightly_refresh(spark: SparkSession, store_dir: str) -> DataFrame:
 def export_order_details(store: Store, filters: Filters, out_dir: str) -> DataFrame:
     """Write the filtered order details as one headed CSV file, newest first.
 
-    The sort is distributed; the sorted partitions are then concatenated in
-    order by a single writer, because the export is one downloadable file.
+    All tasks sort and write a part each. The parts are then copied one after another into the
+    file for download, as bytes and through a small buffer, so nothing is sorted or held as a whole.
     """
+    spark = store.spark
+    hadoop = spark._jvm.org.apache.hadoop
     details = order_details(store, filters)
-    (details.coalesce(1).write.mode("errorifexists")
-     .options(**CSV_OPTIONS).csv(out_dir))
-    return store.spark.read.schema(ORDER_DETAILS_COLUMNS).options(**CSV_READ_OPTIONS).csv(out_dir)
+    parts = hadoop.fs.Path(f"{ensure_checkpoint_dir(spark)}/export-{uuid.uuid4().hex}")
+    details.write.options(**CSV_OPTIONS | {"header": False}).csv(parts.toString())
+
+    settings = spark._jsc.hadoopConfiguration()
+    source, unfinished = parts.getFileSystem(settings), hadoop.fs.Path(f"{out_dir}/_order-details.csv")
+    target = unfinished.getFileSystem(settings)
+    if target.exists(hadoop.fs.Path(out_dir)):
+        raise FileExistsError(out_dir)
+    out = target.create(unfinished)
+    out.write(bytearray(",".join(details.columns) + "\n", "utf-8"))
+    for path in sorted(f.getPath().toString() for f in source.listStatus(parts)):
+        if "/part-" in path:  # numbered in sort order
+            part = source.open(hadoop.fs.Path(path))
+            hadoop.io.IOUtils.copyBytes(part, out, settings, False)
+            part.close()
+    out.close()
+    target.rename(unfinished, hadoop.fs.Path(f"{out_dir}/order-details.csv"))
+    source.delete(parts, True)
+    return spark.read.schema(ORDER_DETAILS_COLUMNS).options(**CSV_READ_OPTIONS).csv(out_dir)
