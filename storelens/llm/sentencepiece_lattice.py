@@ -20,6 +20,7 @@ several times over.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,8 +34,8 @@ from storelens.llm.tables import stored
 
 SPACE = "▁"
 WORD = r" *[^ \n]+| +|\n"
-ROWS_AT_ONCE = 256
-CACHED_WORDS = 100_000
+ROWS_AT_ONCE = 128
+CACHED_WORDS = 300_000
 
 
 @lru_cache(maxsize=2)
@@ -149,23 +150,21 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", kind: str =
         model, known = shared.value
         sp, extra = _processor(model), {}
 
-        def ids_of(text: str | None) -> np.ndarray | None:
-            if text is None:
-                return None
-            if SPACE in text:
-                return np.array(sp.encode(text), np.int32)
-            words = find(" " + text) if text else []
-            rest = list({w for w in words if w not in known and w not in extra})
+        def ids_of(texts: list[str | None]) -> list[np.ndarray | None]:
+            words = [find(" " + text) if text and SPACE not in text else [] for text in texts]
+            rest = list({w for row in words for w in row if w not in known and w not in extra})
             # After a line break the library adds no space of its own; the break is then cut off.
             for w, ids in zip(rest, sp.encode(["\n" + w for w in rest], num_threads=1)):
-                extra[w] = np.array(ids[2:], np.int32).tobytes()
-            return np.frombuffer(b"".join([known.get(w) or extra[w] for w in words]), np.int32)
+                extra[w] = array("i", ids[2:]).tobytes()
+            return [None if text is None else np.array(sp.encode(text), np.int32) if SPACE in text else
+                    np.frombuffer(b"".join([known.get(w) or extra[w] for w in row]), np.int32)
+                    for text, row in zip(texts, words)]
 
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):  # ids take more room than the text
                 if len(extra) > CACHED_WORDS:
                     extra.clear()
-                ids = [ids_of(t) for t in batch[start:start + ROWS_AT_ONCE]]
+                ids = ids_of(batch[start:start + ROWS_AT_ONCE].tolist())
                 yield pd.DataFrame({"ids": ids, "decoded": [None if i is None else decode(i.tolist(), sp) for i in ids]})
 
     return (docs.withColumn("_code", code(text_col))
