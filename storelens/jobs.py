@@ -8,7 +8,7 @@ for jobs that write, the rows they wrote). Tenant-level jobs take
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,220 +31,60 @@ def _f(business_id: int, filters: dict) -> base.Filters:
     return base.Filters(business_id=business_id, **filters)
 
 
-def filtered_order_lines(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.base.filtered_order_lines`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return base.filtered_order_lines(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def order_details(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.base.order_details`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return base.order_details(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def kpis(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.kpis`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.kpis(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def date_range(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.date_range`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.date_range(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def monthly_trend(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.monthly_trend`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.monthly_trend(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def top_products(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.top_products`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.top_products(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def category_sales(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.category_sales`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.category_sales(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def payment_mix(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.payment_mix`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.payment_mix(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def country_sales(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.country_sales`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.country_sales(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def age_sales(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.age_sales`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.age_sales(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def age_top_products(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.age_top_products`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.age_top_products(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def seasonal_top_products(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.seasonal_top_products`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.seasonal_top_products(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def segment_totals(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.segment_totals`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.segment_totals(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def share_of_total(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.share_of_total`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.share_of_total(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def key_insights(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.key_insights`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.key_insights(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def revenue_forecast(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.sales.revenue_forecast`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return sales.revenue_forecast(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def stock_status(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.inventory.stock_status`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return inventory.stock_status(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def low_stock(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.inventory.low_stock`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return inventory.low_stock(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def product_profitability(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.inventory.product_profitability`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return inventory.product_profitability(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def restock_plan(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.inventory.restock_plan`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return inventory.restock_plan(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def growth_advice(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.inventory.growth_advice`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return inventory.growth_advice(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def rfm_scores(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.customers.rfm_scores`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return customers.rfm_scores(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def rfm_top_customers(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.customers.rfm_top_customers`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return customers.rfm_top_customers(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def churn_risk(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.customers.churn_risk`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return customers.churn_risk(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def winback_offers(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.customers.winback_offers`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return customers.winback_offers(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def baskets(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.baskets.baskets`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return basket_ops.baskets(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def frequent_itemsets(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.baskets.frequent_itemsets`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return basket_ops.frequent_itemsets(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def association_rules(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.baskets.association_rules`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return basket_ops.association_rules(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def top_rules(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.baskets.top_rules`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return basket_ops.top_rules(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def bestseller_pairs(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.baskets.bestseller_pairs`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return basket_ops.bestseller_pairs(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def rule_buyers(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.baskets.rule_buyers`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return basket_ops.rule_buyers(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def user_item_matrix(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.similarity.user_item_matrix`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return similarity.user_item_matrix(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def customer_similarity(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.similarity.customer_similarity`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return similarity.customer_similarity(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def similar_customer_pairs(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.similarity.similar_customer_pairs`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return similarity.similar_customer_pairs(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def similar_customer_pairs_approx(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.similarity.similar_customer_pairs_approx`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return similarity.similar_customer_pairs_approx(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def svd_personas(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.similarity.svd_personas`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return similarity.svd_personas(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def ltv_features(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.ltv.ltv_features`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return ltv.ltv_features(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def ltv_heuristic(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.ltv.ltv_heuristic`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return ltv.ltv_heuristic(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def ltv_metrics(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.ltv.ltv_metrics`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return ltv.ltv_metrics(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def ltv_distribution(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.ltv.ltv_distribution`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return ltv.ltv_distribution(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def scenario_projection(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.scenarios.scenario_projection`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return scenarios.scenario_projection(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def scenario_roi(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.scenarios.scenario_roi`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return scenarios.scenario_roi(_open(spark, store_dir), _f(business_id, filters), **params)
-
-def scenario_advisories(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
-    """See :func:`storelens.operators.scenarios.scenario_advisories`."""
-    filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
-    return scenarios.scenario_advisories(_open(spark, store_dir), _f(business_id, filters), **params)
+def _tenant_job(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``operator`` as a job over a store folder, with a tenant and the optional filters as arguments."""
+    def job(spark: SparkSession, store_dir: str, business_id: int = 1, **params) -> DataFrame:
+        filters = {k: params.pop(k) for k in list(params) if k in base.Filters.__dataclass_fields__}
+        return operator(_open(spark, store_dir), _f(business_id, filters), **params)
+
+    job.__name__, job.__doc__ = operator.__name__, operator.__doc__
+    return job
+
+
+filtered_order_lines = _tenant_job(base.filtered_order_lines)
+order_details = _tenant_job(base.order_details)
+kpis = _tenant_job(sales.kpis)
+date_range = _tenant_job(sales.date_range)
+monthly_trend = _tenant_job(sales.monthly_trend)
+top_products = _tenant_job(sales.top_products)
+category_sales = _tenant_job(sales.category_sales)
+payment_mix = _tenant_job(sales.payment_mix)
+country_sales = _tenant_job(sales.country_sales)
+age_sales = _tenant_job(sales.age_sales)
+age_top_products = _tenant_job(sales.age_top_products)
+seasonal_top_products = _tenant_job(sales.seasonal_top_products)
+segment_totals = _tenant_job(sales.segment_totals)
+share_of_total = _tenant_job(sales.share_of_total)
+key_insights = _tenant_job(sales.key_insights)
+revenue_forecast = _tenant_job(sales.revenue_forecast)
+stock_status = _tenant_job(inventory.stock_status)
+low_stock = _tenant_job(inventory.low_stock)
+product_profitability = _tenant_job(inventory.product_profitability)
+restock_plan = _tenant_job(inventory.restock_plan)
+growth_advice = _tenant_job(inventory.growth_advice)
+rfm_scores = _tenant_job(customers.rfm_scores)
+rfm_top_customers = _tenant_job(customers.rfm_top_customers)
+churn_risk = _tenant_job(customers.churn_risk)
+winback_offers = _tenant_job(customers.winback_offers)
+baskets = _tenant_job(basket_ops.baskets)
+frequent_itemsets = _tenant_job(basket_ops.frequent_itemsets)
+association_rules = _tenant_job(basket_ops.association_rules)
+top_rules = _tenant_job(basket_ops.top_rules)
+bestseller_pairs = _tenant_job(basket_ops.bestseller_pairs)
+rule_buyers = _tenant_job(basket_ops.rule_buyers)
+user_item_matrix = _tenant_job(similarity.user_item_matrix)
+customer_similarity = _tenant_job(similarity.customer_similarity)
+similar_customer_pairs = _tenant_job(similarity.similar_customer_pairs)
+similar_customer_pairs_approx = _tenant_job(similarity.similar_customer_pairs_approx)
+svd_personas = _tenant_job(similarity.svd_personas)
+ltv_features = _tenant_job(ltv.ltv_features)
+ltv_heuristic = _tenant_job(ltv.ltv_heuristic)
+ltv_metrics = _tenant_job(ltv.ltv_metrics)
+ltv_distribution = _tenant_job(ltv.ltv_distribution)
+scenario_projection = _tenant_job(scenarios.scenario_projection)
+scenario_roi = _tenant_job(scenarios.scenario_roi)
+scenario_advisories = _tenant_job(scenarios.scenario_advisories)
+
 
 def resolved_users(spark: SparkSession, store_dir: str, business_id: int = 1) -> DataFrame:
     """See :func:`storelens.operators.base.resolved_users`."""
