@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import d, m, registry, write_store
-from storelens.operators import customers, ltv, sales, scenarios, similarity
+from storelens.operators import customers, datasets, ltv, retention, sales, scenarios, similarity, tenants
 from storelens.operators.base import Filters
 from storelens.sources.store import Store
 
@@ -97,3 +97,35 @@ def test_filters(shop):
     assert sales.kpis(shop, Filters(min_amount=0, max_amount=500)).first().orders == 1
     empty = sales.kpis(shop, Filters(payment_method="card")).first()
     assert (empty.orders, float(empty.revenue), empty.avg_order, empty.has_data) == (0, 0, 0.0, False)
+
+
+def test_key_insights(shop):
+    assert [tuple(r) for r in sales.key_insights(shop).collect()] == [
+        (1, "Highest Revenue Category: 'Tech' generated $2,300.00."),
+        (2, "Preferred Payment Method: Card (1 transactions)."),
+        (3, "Customer Value: On average, a customer spends $1,150.00 per order.")]
+    assert [tuple(r) for r in sales.key_insights(shop, Filters(9)).collect()] == [
+        (1, "No specific insights available for the given dataset.")]
+
+
+@pytest.mark.parametrize("filters,orders", [
+    ({"country": "USA"}, 2), ({"country": "usa"}, 0), ({"category": "Tech", "gender": "Male"}, 1), ({"category": "Toys"}, 0)])
+def test_country_and_category_filters(shop, filters, orders):
+    assert sales.kpis(shop, Filters(**filters)).first().orders == orders
+
+
+def test_dataset_preview(shop):
+    rows = datasets.dataset_preview(shop, 1).collect()
+    assert sorted(r.table_name for r in rows) == ["order_lines"] * 2 + ["products"] * 2 + ["users"] * 2
+    assert datasets.dataset_preview(shop, 1, rows=1).count() == 3
+    assert datasets.dataset_preview(shop, 2, 1).count() == 0
+
+
+def test_all_tenants(shop):
+    assert {(r.business_id, r.user_id, r.rfm_score) for r in customers.all_tenant_rfm_scores(shop).collect()} == {
+        (1, "U1", "111"), (1, "U2", "444")}
+    assert [r.customers_estimate for r in tenants.approx_distinct_customers(shop).collect()] == [2]
+    quartiles = {r.measure: (r.n, r.q25, r.q75) for r in tenants.approx_rfm_quartiles(shop).collect()}
+    assert quartiles == {"recency": (2, 0, 1), "frequency": (2, 1, 1), "monetary": (2, 500, 1800)}
+    assert [(r.month_number, r.cohort_size, r.retention) for r in retention.cohort_retention(shop).collect()] == [(0, 2, 1.0)]
+    assert retention.churn_backtest(shop).count() == 0  # no month end has 90 days of data after it
