@@ -2,14 +2,16 @@
 
 Every paragraph earns points for its length and its commas and hands them to
 its ancestors, less with each step up. Points count for less where much of the
-text is links. The container with the most points holds the article; its
-siblings stay if they score nearly as well.
+text is links, and for a tenth where class names speak of menus, adverts or
+comments. The container with the most points holds the article; its siblings
+stay if they score nearly as well.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,6 +30,10 @@ NOT_ARTICLE = re.compile(
     r"alert|popup|modal|overlay|sidebar|side-bar|complementary|nav(bar|igation)?|menu|breadcrumbs?|toolbar|pagination|"
     r"pager|footer|contentinfo|masthead|site-header|page-header|comments?|comment-list|disqus|respond|reply|replies|"
     r"share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login|search)(?![a-z])")
+#: Class names of articles; beside them, others only say what the article is about.
+ARTICLE = frozenset("article content entry entry-content hentry main main-content post post-content story".split())
+MARKED = 0.1  # what a point is worth outside an element whose names speak against it
+MIN_MARKED = 1.0  # points that such an element needs to be taken for the article
 WHOLE = frozenset(("html", "body", "main", "article"))
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -37,10 +43,10 @@ SCOPE = frozenset("ul ol dl table html body article section div main aside nav h
 class Node:
     """An element; ``parts`` holds its texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "drop", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "parts", "drop", "marked", "score", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, drop: bool = False):
-        self.tag, self.parent, self.drop = tag, parent, drop
+    def __init__(self, tag: str, parent: Node | None, drop: bool = False, marked: bool = False):
+        self.tag, self.parent, self.drop, self.marked = tag, parent, drop, marked
         self.parts: list[str | Node] = []
         self.score, self.chars, self.linked = 0.0, 0, 0
 
@@ -51,6 +57,7 @@ class Tree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.marked: list[Node] = []
         last = html.rfind("<")
         if last > html.rfind(">") and re.match(r"<[a-zA-Z/!?]", html[last:]):
             html = html[:last]  # the page ends inside a tag
@@ -67,9 +74,11 @@ class Tree(HTMLParser):
         given = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
         names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}".replace("_", "-")
         drop = (tag in NOT_TEXT or "hidden" in given or given.get("aria-hidden") == "true"
-                or tag not in WHOLE and NOT_ARTICLE.search(names) is not None
                 or tag == "header" and not self._inside("article", "main"))
-        node = Node(tag, self.at, drop)
+        marked = tag not in WHOLE and NOT_ARTICLE.search(names) is not None and ARTICLE.isdisjoint(names.split())
+        node = Node(tag, self.at, drop, marked)
+        if marked:
+            self.marked.append(node)
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -128,13 +137,16 @@ def _score(root: Node) -> Node:
 
     def give(block: Node, text: str, linked: int) -> None:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        node, share = (block.parent if block.tag in ("p", "pre", *HEADINGS) else block) or block, 1.0
+        node, share, weight = block, 1.0, 1.0
+        if block.tag in ("p", "pre", *HEADINGS) and block.parent:
+            node, weight = block.parent, MARKED if block.marked else 1.0
         while node:
+            weight *= MARKED if node.marked else 1.0
             if not node.chars:
                 seen.append(node)
-            node.score += points * share
-            node.chars += len(text)
-            node.linked += linked
+            node.score += points * share * weight
+            node.chars += len(text) * weight
+            node.linked += linked * weight
             node, share = node.parent, share * 0.5
 
     block, texts, linked = root, [], 0
@@ -155,11 +167,36 @@ def _score(root: Node) -> Node:
     return max(seen, key=lambda n: n.score, default=root)
 
 
+def _loose(parent: Node) -> list[Node]:
+    """The elements in ``parent``; text between them, unless most of it is links, as paragraphs."""
+    found: list[Node] = []
+    for inline, parts in groupby(parent.parts, lambda x: isinstance(x, str) or x.tag not in BLOCK):
+        if not inline:
+            found += parts
+            continue
+        run = Node("p", parent)
+        run.parts = list(parts)
+        texts = [(len(text.strip()), node) for node, text in _walk(run) if text]
+        linked = sum(size for size, node in texts if node.tag == "a")
+        if 2 * linked <= sum(size for size, _ in texts):
+            found.append(run)
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     if not html:
         return ""
-    best = _score(Tree(html).root)
+    tree = Tree(html)
+    best = _score(tree.root)
+    around, node = set(), best
+    while node:
+        around.add(node)
+        node = node.parent
+    if best.score < MIN_MARKED and any(n.marked for n in around):
+        return ""
+    for node in tree.marked:
+        node.drop |= node not in around
     # A part of an article stands for the whole article.
     node = best
     while node:
@@ -168,7 +205,7 @@ def main_text(html: str | None) -> str:
         node = node.parent
     kept = [best]
     if best.parent and best.tag not in ("article", "main"):
-        kept = [n for n in best.parent.parts if isinstance(n, Node) and not n.drop
+        kept = [n for n in _loose(best.parent) if not n.drop
                 and (n is best or n.score >= max(3, 0.2 * best.score) or n.tag in HEADINGS
                      or n.tag == "p" and n.parent.score >= 0.2 * best.score)]
     lines, texts = [], []

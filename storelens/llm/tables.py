@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from storelens.functions.lineage import ensure_checkpoint_dir
 
@@ -23,3 +24,9 @@ def stored(df: DataFrame, purpose: str = "table") -> DataFrame:
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key(*columns: str) -> Column:
+    """A number for the content of a row, never null: equal rows share it, rows with a null id do not."""
+    return F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns),
+                      *(F.col(c).isNull() for c in columns))
