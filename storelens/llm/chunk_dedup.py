@@ -2,13 +2,15 @@
 
 A rolling gear hash over the last 32 bytes decides where a chunk ends, so equal
 passages are cut into equal chunks wherever they stand, and an insertion only
-changes the chunks it touches. Chunks are compared by digest; all but the first
-occurrence in the corpus go.
+changes the chunks it touches. Chunks are compared by digest. Where neighbouring
+chunks that occur earlier in the corpus make up a passage, it goes; a single
+repeated chunk is an everyday phrase and stays.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_BYTES, MAX_BYTES = 32, 256
+MIN_PASSAGE = 128  # bytes, some twenty words
 END_BITS = 5  # after MIN_BYTES, one place in 32 ends a chunk
+SPACE = re.compile(rb"[ \t\n\r\v\f]")
 GEAR = np.random.Generator(np.random.PCG64(1)).integers(0, 1 << 32, 256, np.uint32)
 
 
@@ -63,13 +67,37 @@ def chunks(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(cut, f"id {kind}, start int, end int, digest binary")
 
 
-def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the chunks that occur earlier, by id and place, in the corpus.
+def passages(data: bytes, spans: list[tuple[int, int]], min_bytes: int) -> list[tuple[int, int]]:
+    """Runs of adjacent ``spans`` with at least ``min_bytes``, without the parts of words at either end."""
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if runs and runs[-1][1] == start:
+            start = runs.pop()[0]
+        runs.append((start, end))
+    found = []
+    for start, end in runs:
+        if end - start < min_bytes:
+            continue
+        spaces = [m.end() for m in SPACE.finditer(data, start, end)]
+        if spaces and start and not SPACE.match(data, start - 1):
+            start = spaces[0]
+        if spaces and end < len(data):
+            end = spaces[-1]
+        found.append((start, end))
+    return found
+
+
+def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         min_bytes: int = MIN_PASSAGE) -> DataFrame:
+    """``docs`` without the passages whose chunks all occur earlier, by id and place, in the corpus.
+
+    A passage has ``min_bytes`` bytes or more. It is cut between words, or
+    between characters where it holds no white space.
 
     Adds ``n_bytes``, the size of the input text in UTF-8, and ``n_removed``,
     the bytes cut. All other columns stay. A null text stays null, with zero
     bytes. Rows sharing an id are treated as one document and lose the same
-    places; rows with a null id are left as they are.
+    places, as far as whole characters stand there; rows with a null id are left as they are.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     table = chunks(texts)
@@ -84,10 +112,11 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
         rows = []
         for t, spans in zip(text, gone):
             data, parts, at = (t or "").encode(), [], 0
-            for start, end in sorted((s["start"], s["end"]) for s in (spans if spans is not None else ())):
+            repeats = [(s["start"], s["end"]) for s in (spans if spans is not None else ())]
+            for start, end in passages(data, repeats, min_bytes):
                 parts.append(data[at:start])
                 at = end
-            left = b"".join([*parts, data[at:]]).decode()
+            left = b"".join([*parts, data[at:]]).decode(errors="ignore")
             rows.append((None if t is None else left, len(data), len(data) - len(left.encode())))
         return pd.DataFrame(rows, columns=["text", "n_bytes", "n_removed"])
 
