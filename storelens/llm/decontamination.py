@@ -24,9 +24,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.tables import row_key
+
 WORD = re.compile(r"\w+")
 SEED_WORDS = 2
-MIN_WORDS = 4  # shorter items are everyday phrases
+MIN_POINTS = 8  # fewer words in common can be chance, unless they are the whole item
 BLOCK_WORDS = 2_000_000
 
 
@@ -37,7 +39,6 @@ class Items:
         self.numbers: dict[str, int] = {}
         self.words = {i: np.array([self.numbers.setdefault(w, len(self.numbers) + 1)
                                    for w in WORD.findall(text.lower())], np.int64) for i, text in rows}
-        self.words = {i: words for i, words in self.words.items() if len(words) >= MIN_WORDS}
         self.pairs = {i: self.sequences(words).tolist() for i, words in self.words.items()}
         self.codes = np.array(sorted({code for codes in self.pairs.values() for code in codes}), np.int64)
 
@@ -80,7 +81,12 @@ class Items:
 
 def _least_pairs(size: int, min_score: float) -> int:
     """Fewest neighbouring pairs of an item of ``size`` words in an alignment that scores enough."""
-    return math.ceil(min_score * size - 1e-9) - 1
+    return _least_points(size, min_score) - 1
+
+
+def _least_points(size: int, min_score: float) -> int:
+    """Alignment score that an item of ``size`` words needs."""
+    return max(math.ceil(min_score * size - 1e-9), min(size, MIN_POINTS))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> int:
@@ -115,9 +121,11 @@ def _matches(items: Items, seeds: dict[int, list[tuple[int, int]]], words: np.nd
         size = len(own)
         passage = words[max(0, start - margin):max(0, start + size + 2 * margin)]
         # No alignment scores more than the passage has words of the item.
-        if found.get(item, 0) < 1 and np.isin(passage, own).sum() >= min_score * size:
-            found[item] = max(found.get(item, 0.0), align(own, passage) / size)
-    return {i: s for i, s in found.items() if s >= min_score}
+        if found.get(item, 0) < 1 and np.isin(passage, own).sum() >= _least_points(size, min_score):
+            points = align(own, passage)
+            if points >= _least_points(size, min_score):
+                found[item] = max(found.get(item, 0.0), points / size)
+    return found
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
@@ -140,18 +148,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """Pairs ``(id, item, score)``: documents that hold a benchmark item, and how much of it.
 
     ``score`` is the alignment score divided by the item's number of words: 1
-    for a full copy. Words are compared in lower case without punctuation.
-    Null and empty texts match nothing, nor do items with fewer than
-    ``MIN_WORDS`` words. Texts that share an item id, or have none, count as one
-    item with the best score.
+    for a full copy. At least ``min_score`` of an item must be found, and no
+    fewer than ``MIN_POINTS`` words of it; shorter items must be there in full.
+    Words are compared in lower case without punctuation. Null and empty texts
+    match nothing, nor do items of a single word. Texts that share an item id,
+    or have none, count as one item with the best score. If both tables name
+    their id alike, the item's column is called ``benchmark_`` and that name.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     item_type = benchmark.schema[item_col].dataType.simpleString()
     id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"{id_col} {id_type}, {item_col} {item_type}, score double"
+    blocks = _blocks(benchmark, item_col, "text")
+    if item_col == id_col:
+        item_col = f"benchmark_{item_col}"
+    schema = f"`{id_col}` {id_type}, `{item_col}` {item_type}, score double"
     result = spark.createDataFrame([], schema)
-    for rows in _blocks(benchmark, item_col, "text"):
+    for rows in blocks:
         # Texts are searched by number, since ids can repeat or be null.
         names = spark.sparkContext.broadcast([item for item, _ in rows])
         shared = spark.sparkContext.broadcast(Items([(i, text) for i, (_, text) in enumerate(rows)]))
@@ -183,7 +196,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     return result.groupBy(id_col, item_col).agg(F.max("score").alias("score"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents in which :func:`contaminated` finds no item, all columns as they are."""
-    leaks = contaminated(docs, benchmark, id_col, **options).select(id_col).distinct()
-    return docs.join(leaks, id_col, "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      **options) -> DataFrame:
+    """The documents in which :func:`contaminated` finds no item, all columns as they are.
+
+    Each row is judged by its own text, also if its id is null or repeated.
+    """
+    key = row_key(id_col, text_col)
+    leaks = contaminated(docs.select(key.alias("_row"), text_col), benchmark, "_row", text_col, **options)
+    return docs.join(leaks.select("_row").distinct(), key == F.col("_row"), "left_anti")
