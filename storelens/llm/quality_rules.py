@@ -7,9 +7,10 @@ centre and a spread that junk in the group cannot pull, and documents too many
 Mahalanobis units away are rejected.
 
 The MCD is found by concentration steps, all of them DataFrame aggregates:
-start from medians, then again and again take the ``CORE`` share of the group
-nearest to the centre and recompute mean and covariance from it. A group sends
-one partial sum per task through the shuffle, however large it is.
+from each of three starts, again and again take the ``CORE`` share of the group
+nearest to the centre and recompute mean and covariance from it, until no
+determinant falls any more. The start that ends with the smallest one wins. A
+group sends one partial sum per task through the shuffle, however large it is.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.lineage import cut
+from storelens.llm.tables import row_key, stored
 
 SPACES = " \t\n\x0b\x0c\r"
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -28,8 +30,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 CORE = 0.75  # share of a group that estimates its centre and spread
 CORE_SCALE = 1.49  # the covariance of that core, for four normal rates, against the whole
-STEPS = 3
-MIN_GROUP = 200  # smaller groups are pooled with others of their language
+MAX_STEPS = 20  # each step lowers the determinant or leaves it; few groups need ten
+MIN_GROUP = 40  # smaller groups are pooled with others of their language
 MAX_DISTANCE = 36.0  # squared Mahalanobis distance; four well-behaved rates stay far below
 FLOOR = 0.1  # least standard deviation of a rate, so that a nearly constant one rejects nobody
 RATES = ("word_length", "symbols", "dup_lines", "repeats")
@@ -92,10 +94,9 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def _distance(rates: tuple[str, ...]) -> Column:
-    """Squared Mahalanobis distance to ``mean_*`` and ``cov_*_*``, by Cholesky factors written out as columns."""
+def _factors(rates: tuple[str, ...]) -> dict[tuple[int, int], Column]:
+    """Cholesky factors of ``cov_*_*``, written out as columns."""
     low: dict[tuple[int, int], Column] = {}
-    solved: list[Column] = []
     for i, a in enumerate(rates):
         for j, b in enumerate(rates[:i + 1]):
             rest = F.col(f"cov_{b}_{a}")
@@ -103,6 +104,13 @@ def _distance(rates: tuple[str, ...]) -> Column:
                 rest = rest - low[i, k] * low[j, k]
             # Each variance is at least FLOOR squared by construction; the guard is for rounding.
             low[i, j] = F.sqrt(F.greatest(rest, F.lit(FLOOR ** 2 / 4))) if i == j else rest / low[j, j]
+    return low
+
+
+def _distance(rates: tuple[str, ...]) -> Column:
+    """Squared Mahalanobis distance to ``mean_*`` and ``cov_*_*``."""
+    low, solved = _factors(rates), []
+    for i, a in enumerate(rates):
         rest = F.col(a) - F.col(f"mean_{a}")
         for k in range(i):
             rest = rest - low[i, k] * solved[k]
@@ -120,8 +128,16 @@ def _covariance(scale: float = 1.0) -> list[Column]:
     return columns
 
 
-def _start() -> list[Column]:
-    """Medians and quartile ranges: a first centre and spread that outliers hardly move."""
+def _starts(judged: DataFrame) -> DataFrame:
+    """Three first centres and spreads per group: medians with quartile ranges or equal spreads, and all texts alike."""
+    robust = judged.groupBy("grp").agg(*_medians())
+    equal = robust.withColumns({f"cov_{a}_{a}": F.lit(1.0) for a in RATES})
+    plain = judged.groupBy("grp").agg(*_covariance())
+    return (robust.withColumn("start", F.lit(0)).unionByName(equal.withColumn("start", F.lit(1)))
+            .unionByName(plain.withColumn("start", F.lit(2))))
+
+
+def _medians() -> list[Column]:
     columns = []
     for i, a in enumerate(RATES):
         low, mid, high = (F.percentile_approx(a, p, 1000) for p in (0.25, 0.5, 0.75))
@@ -131,24 +147,44 @@ def _start() -> list[Column]:
     return columns
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
-    """Add ``grp``: language and source, or a pool for those with fewer than ``MIN_GROUP`` texts."""
+def _estimate(judged: DataFrame) -> DataFrame:
+    """Centre and covariance of the core with the smallest determinant, per group."""
+    model, before = stored(_starts(judged), "starts"), None
+    spread = F.log(F.lit(1.0))
+    for (i, j), factor in _factors(RATES).items():
+        spread = spread + 2 * F.log(factor) if i == j else spread
+    for _ in range(MAX_STEPS):
+        measured = judged.join(model, "grp").select("grp", "start", *RATES, _distance(RATES).alias("d"))
+        edge = measured.groupBy("grp", "start").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
+        model = stored(measured.join(edge, ["grp", "start"]).where("d <= edge").groupBy("grp", "start")
+                       .agg(*_covariance(CORE_SCALE)).withColumn("spread", spread), "core")
+        if before is not None:
+            last = before.select("grp", "start", F.col("spread").alias("last"))
+            if model.join(last, ["grp", "start"]).where("spread < last - 1e-6").isEmpty():
+                break
+        before = model
+    best = model.groupBy("grp").agg(F.min_by("start", F.struct("spread", "start")).alias("start"))
+    return stored(model.join(best, ["grp", "start"]).drop("start", "spread"), "model")
+
+
+def _grouped(rows: DataFrame, min_group: int) -> DataFrame:
+    """Add ``grp``: language and source, or a pool for those with fewer than ``min_group`` texts."""
     lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("lang", "source"))
     rows = rows.withColumns({"_lang": lang, "_source": source})
     per_source = rows.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("n"))
-    small = F.col("n") < MIN_GROUP
+    small = F.col("n") < min_group
     per_source = per_source.withColumn("_own", ~small)
     per_lang = (per_source.where(small).groupBy("_lang").agg(F.sum("n").alias("pooled")))
     names = per_source.join(per_lang, "_lang", "left").select(
         "_lang", "_source",
         F.when(F.col("_own"), F.array("_lang", "_source"))
-        .when(F.col("pooled") >= MIN_GROUP, F.array("_lang"))
+        .when(F.col("pooled") >= min_group, F.array("_lang"))
         .otherwise(F.array().cast("array<string>")).alias("grp"))
     return rows.join(names, ["_lang", "_source"]).drop("_lang", "_source")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+          lang_col: str = "lang", source_col: str = "source", min_group: int = MIN_GROUP) -> DataFrame:
     """Verdict on every document: the counts, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts with fewer than ``MIN_WORDS`` words, or with
@@ -156,20 +192,17 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     windows; these are not kept and do not take part in the estimates. A null
     text is an empty one, a null language or source is a group like any other,
     and rows sharing an id are judged one by one. Columns other than the four
-    named are ignored. An empty table gives an empty result.
+    named are ignored. An empty table gives an empty result. Sources with fewer
+    than ``min_group`` texts to judge share one estimate for their language, and
+    languages with fewer share one for all.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))
     counts = cut(text_counts(rows).drop("text").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))))
-    judged = cut(_grouped(counts.where("not base_failed").withColumns(_rates())))
-    model = cut(judged.groupBy("grp").agg(*_start()))
-    for _ in range(STEPS):
-        measured = judged.join(model, "grp").select("grp", *RATES, _distance(RATES).alias("d"))
-        edge = measured.groupBy("grp").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
-        model = cut(measured.join(edge, "grp").where("d <= edge").groupBy("grp").agg(*_covariance(CORE_SCALE)))
-    out = judged.join(model, "grp").withColumn("distance", _distance(RATES))
+    judged = stored(_grouped(counts.where("not base_failed").withColumns(_rates()), min_group), "rates")
+    out = judged.join(_estimate(judged), "grp").withColumn("distance", _distance(RATES))
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     kept = out.select("id", *columns, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept"))
     failed = counts.where("base_failed").select(
@@ -177,7 +210,13 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return kept.unionByName(failed).withColumnRenamed("id", id_col)
 
 
-def keep_good(docs: DataFrame, id_col: str = "doc_id", **columns: str) -> DataFrame:
-    """The documents that :func:`judge` keeps, with all their columns as they are."""
-    good = judge(docs, id_col, **columns).where("kept").select(id_col).distinct()
-    return docs.join(good, id_col, "left_semi")
+def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+    """The documents that :func:`judge` keeps, with all their columns as they are.
+
+    Each row goes by its own verdict, also if its id is null or repeated.
+    """
+    columns = (text_col, lang_col, source_col)
+    key = row_key(id_col, *columns)
+    good = judge(docs.select(key.alias("_row"), *columns), "_row", *columns).where("kept")
+    return docs.join(good.select("_row").distinct(), key == F.col("_row"), "left_semi")
