@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.lineage import cut
 from storelens.llm.components import connected_components
+from storelens.llm.tables import row_key
 
 FANOUT = 16
 ROWS_AT_ONCE = 1 << 16
@@ -210,7 +211,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, all columns as they are."""
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    keep = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(keep, id_col, "left_semi")
+    """Keep the document with the smallest id of each near-duplicate group, all columns as they are.
+
+    Rows without an id come last; a group of such rows keeps one text of them.
+    Rows that share both id and text stay or go together.
+    """
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"))
+    groups = near_duplicates(docs.select(row.alias("_row"), text_col), "_row", text_col, shingle_words, max_bits)
+    keep = groups.where(F.col("_row.row") == F.col("component_id.row")).select(F.col("_row.row").alias("_row")).distinct()
+    return docs.join(keep, row_key(id_col, text_col) == F.col("_row"), "left_semi")

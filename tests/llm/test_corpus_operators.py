@@ -93,6 +93,24 @@ def test_html_keeps_the_article_only():
     assert html_extraction.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_html_class_names_do_not_delete_an_article():
+    """Pages made up for the test."""
+    words = "<p>" + "One, two, and three more words. " * 12 + "</p>"
+    want = " ".join(("One, two, and three more words. " * 12).split())
+    page = '<div class="cookies"><p>Cookies, yes?</p></div><div class="{}">{}</div>'
+    for names in ("post tag-social category-advertising", "related-stories", "search_result"):
+        assert html_extraction.main_text(page.format(names, 4 * words)) == "\n".join([want] * 4)
+    comments = '<div id="comments">' + '<div class="comment"><p>Nice, very nice, thanks.</p></div>' * 50 + "</div>"
+    assert html_extraction.main_text(f"<div>{words}{comments}</div>") == want
+    assert html_extraction.main_text('<div class="cookies"><p>Cookies, yes?</p></div>') == ""
+
+
+def test_html_keeps_text_between_the_kept_elements():
+    words = "<p>" + "One, two, and three more words. " * 12 + "</p>"
+    page = f"<body><div>{words}</div>And a <b>closing</b> sentence.<div class=menu>Menu</div><a href=x>Home</a></body>"
+    assert html_extraction.main_text(page).split("\n")[1:] == ["And a closing sentence."]
+
+
 def test_html_frame_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>é</p>", None)], "page_id long, html string, text string")
     assert {(r.page_id, r.text, r.n_chars) for r in html_extraction.extract_text(pages).collect()} == {(1, "", 0), (2, "é", 1)}
@@ -108,6 +126,27 @@ def test_chunks_keep_first_occurrence(docs, texts):
         assert out[i].n_bytes == len((text or "").encode())
 
 
+def test_passages_go_between_words_and_phrases_stay(spark):
+    """Chunks are looked up in a plain set of those seen before."""
+    phrase = " which is what most people would have said about it anyway "
+    rows = [prose(i, 60) + phrase + prose(i + 100, 60) for i in range(20)]
+    shared = " ".join(prose(500, 90).split())
+    rows += [f"{prose(i, 30)} {shared} {prose(i + 300, 30)}" for i in range(200, 206)]
+    out = chunk_dedup.drop_repeated_chunks(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    found, seen = {r.doc_id: r for r in out.collect()}, set()
+    for i, text in enumerate(rows):
+        data, at, gone = text.encode(), 0, []
+        for end in chunk_dedup.chunk_ends(data):
+            gone += [data[at:end] in seen] * (end - at)
+            seen.add(data[at:end])
+            at = end
+        runs = [len(list(run)) for repeated, run in itertools.groupby(gone) if repeated]
+        most = sum(n for n in runs if n >= chunk_dedup.MIN_PASSAGE)
+        assert most - 60 <= found[i].n_removed <= most and (i < 21) == (found[i].n_removed == 0)
+        left = iter(text.split())
+        assert all(word in left for word in found[i].text.split())  # whole words, in order
+
+
 def test_fingerprints_and_groups_match_brute_force(docs, texts):
     def print_of(text: str | None) -> int:
         words = (text or "").encode().lower().split()
@@ -162,6 +201,45 @@ def test_leaks_found_without_long_unchanged_runs(spark):
     assert {r.doc_id: r.score for r in out} == {0: 25 / 40, 1: 21 / 40}
 
 
+def test_short_items_must_be_there_in_full(spark):
+    """Short items made up for the test."""
+    items = spark.createDataFrame([(1, "name the capital city"), (2, "Why not?"), (3, "yes"),
+                                   (4, "one two three four five six seven eight nine ten")], "doc_id long, text string")
+    rows = ["We saw the capital yesterday in the rain.", "Please name the capital city now", "why, not", "yes",
+            "one two three four five six", "so one two three four five six seven eight"]
+    docs = spark.createDataFrame([*enumerate(rows), (None, rows[1]), (None, rows[0])], "doc_id long, text string")
+    out = decontamination.contaminated(docs, items, item_col="doc_id")
+    assert {tuple(r) for r in out.collect()} == {(1, 1, 1.0), (2, 2, 1.0), (5, 4, 0.8)}
+    clean = decontamination.drop_contaminated(docs, items, item_col="doc_id").collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in clean) == [(-1, rows[0]), (0, rows[0]), (3, "yes"), (4, rows[4])]
+
+
+def test_leaks_match_aligning_every_pair(spark):
+    """Edited copies made up for the test, aligned with every item word by word."""
+    pick = random.Random(4)
+    vocabulary = prose(1, 60).split()
+    items = [pick.choices(vocabulary, k=pick.randint(2, 24)) for _ in range(30)]
+    rows = []
+    for _ in range(120):
+        copy = [w for w in pick.choice(items) for w in pick.choice([[w]] * 5 + [["new"], [], [w, "more"]])]
+        rows.append(pick.choices(vocabulary, k=10) + copy + pick.choices(vocabulary, k=10))
+
+    def score(item: list[str], words: list[str]) -> int:
+        best, row = 0, [0] * (len(words) + 1)
+        for a in item:
+            above, row = row, [0]
+            for j, b in enumerate(words):
+                row.append(max(0, above[j] + (1 if a == b else -1), above[j + 1] - 1, row[j] - 1))
+            best = max(best, *row)
+        return best
+
+    want = {(d, i): s / len(item) for d, words in enumerate(rows) for i, item in enumerate(items)
+            if (s := score(item, words)) >= max(len(item) / 2, min(len(item), 8))}
+    out = decontamination.contaminated(*(spark.createDataFrame([(n, " ".join(w)) for n, w in enumerate(t)], f"{c} long, text string")
+                                         for t, c in ((rows, "doc_id"), (items, "item_id")))).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in out} == want
+
+
 def test_leaks_of_items_with_shared_or_missing_ids(spark):
     big = 2 ** 60 + 1
     copies = [" ".join(prose(i, 30).split()) for i in (61, 62, 63)]
@@ -237,6 +315,30 @@ def test_outliers_are_rejected_per_group(spark):
     assert {r.doc_id for r in out if not r.kept} == set(range(0, 600, 10))
 
 
+def test_distances_match_the_best_core_of_all(spark):
+    """The core with the smallest determinant, by trying all of them, for a small group with odd texts made up for the test."""
+    rows = [(i, prose(i) if i % 6 else prose(i).replace(" ", " %$# ") + "\n$$" * i, "en", "s") for i in range(1, 13)]
+    out = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), min_group=5).toPandas()
+    words = out.n_words.to_numpy()
+    rates = np.column_stack([np.log(out.word_chars / words), *(np.sqrt(out[c] / words) for c in ("n_symbols", "n_dup_lines", "n_repeat_words"))])
+
+    def spread(core: np.ndarray) -> np.ndarray:
+        return np.cov(core.T, bias=True) * quality_rules.CORE_SCALE + np.eye(4) * quality_rules.FLOOR ** 2
+
+    core = min((rates[list(c)] for c in itertools.combinations(range(12), 9)), key=lambda c: np.linalg.det(spread(c)))
+    away = rates - core.mean(axis=0)
+    assert np.allclose(out.distance, np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread(core)), away))
+
+
+def test_filters_judge_rows_without_an_id_by_their_text(spark):
+    rows = [(None, prose(1), "en", "s"), (None, "too short", "en", "s"), (3, prose(3), "en", "s"), (None, prose(3), None, None),
+            (None, prose(4), "en", "s")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.text for r in quality_rules.keep_good(table).collect()} == {prose(i) for i in (1, 3, 4)}
+    kept = simhash.drop_near_duplicates(table).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, prose(1)), (0, "too short"), (3, prose(3)), (0, prose(4))])
+
+
 def test_banded_edit_distance(spark):
     pick, pairs = random.Random(1), []
     for _ in range(400):
