@@ -94,27 +94,27 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def _factors(rates: tuple[str, ...]) -> dict[tuple[int, int], Column]:
-    """Cholesky factors of ``cov_*_*``, written out as columns."""
-    low: dict[tuple[int, int], Column] = {}
-    for i, a in enumerate(rates):
-        for j, b in enumerate(rates[:i + 1]):
+def _factored(model: DataFrame) -> DataFrame:
+    """Add the Cholesky factors of ``cov_*_*`` as ``low_*_*``, and ``spread``, the logarithm of the determinant."""
+    for i, a in enumerate(RATES):
+        for j, b in enumerate(RATES[:i + 1]):
             rest = F.col(f"cov_{b}_{a}")
             for k in range(j):
-                rest = rest - low[i, k] * low[j, k]
+                rest = rest - F.col(f"low_{i}_{k}") * F.col(f"low_{j}_{k}")
             # Each variance is at least FLOOR squared by construction; the guard is for rounding.
-            low[i, j] = F.sqrt(F.greatest(rest, F.lit(FLOOR ** 2 / 4))) if i == j else rest / low[j, j]
-    return low
+            model = model.withColumn(f"low_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(FLOOR ** 2 / 4))) if i == j
+                                     else rest / F.col(f"low_{j}_{j}"))
+    return model.withColumn("spread", sum((2 * F.log(f"low_{i}_{i}") for i in range(len(RATES))), F.lit(0.0)))
 
 
-def _distance(rates: tuple[str, ...]) -> Column:
-    """Squared Mahalanobis distance to ``mean_*`` and ``cov_*_*``."""
-    low, solved = _factors(rates), []
-    for i, a in enumerate(rates):
+def _distance() -> Column:
+    """Squared Mahalanobis distance to the centre ``mean_*``."""
+    solved: list[Column] = []
+    for i, a in enumerate(RATES):
         rest = F.col(a) - F.col(f"mean_{a}")
         for k in range(i):
-            rest = rest - low[i, k] * solved[k]
-        solved.append(rest / low[i, i])
+            rest = rest - F.col(f"low_{i}_{k}") * solved[k]
+        solved.append(rest / F.col(f"low_{i}_{i}"))
     return sum((z * z for z in solved[1:]), solved[0] * solved[0])
 
 
@@ -149,15 +149,12 @@ def _medians() -> list[Column]:
 
 def _estimate(judged: DataFrame) -> DataFrame:
     """Centre and covariance of the core with the smallest determinant, per group."""
-    model, before = stored(_starts(judged), "starts"), None
-    spread = F.log(F.lit(1.0))
-    for (i, j), factor in _factors(RATES).items():
-        spread = spread + 2 * F.log(factor) if i == j else spread
+    model, before = stored(_factored(_starts(judged)), "starts"), None
     for _ in range(MAX_STEPS):
-        measured = judged.join(model, "grp").select("grp", "start", *RATES, _distance(RATES).alias("d"))
+        measured = judged.join(model, "grp").select("grp", "start", *RATES, _distance().alias("d"))
         edge = measured.groupBy("grp", "start").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
-        model = stored(measured.join(edge, ["grp", "start"]).where("d <= edge").groupBy("grp", "start")
-                       .agg(*_covariance(CORE_SCALE)).withColumn("spread", spread), "core")
+        model = stored(_factored(measured.join(edge, ["grp", "start"]).where("d <= edge").groupBy("grp", "start")
+                                 .agg(*_covariance(CORE_SCALE))), "core")
         if before is not None:
             last = before.select("grp", "start", F.col("spread").alias("last"))
             if model.join(last, ["grp", "start"]).where("spread < last - 1e-6").isEmpty():
@@ -202,7 +199,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))))
     judged = stored(_grouped(counts.where("not base_failed").withColumns(_rates()), min_group), "rates")
-    out = judged.join(_estimate(judged), "grp").withColumn("distance", _distance(RATES))
+    out = judged.join(_estimate(judged), "grp").withColumn("distance", _distance())
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     kept = out.select("id", *columns, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept"))
     failed = counts.where("base_failed").select(
