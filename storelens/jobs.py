@@ -17,7 +17,7 @@ from storelens.operators import (
 )
 from storelens.operators import baskets as basket_ops
 from storelens.plans import reports
-from storelens.sources import csv_files, uploads
+from storelens.sources import csv_files, document_import, uploads
 from storelens.sources import ingest as _ingest
 from storelens.sources.store import Store
 from storelens.streaming import jobs as _streaming
@@ -253,6 +253,11 @@ def load_csv_files(spark: SparkSession, store_dir: str, shops: Iterable[csv_file
     return csv_files.load_csv_files(spark, store_dir, shops)
 
 
+def import_documents(spark: SparkSession, store_dir: str, export: document_import.Export) -> DataFrame:
+    """Fill a new store from the export of a document database (see :mod:`storelens.sources.document_import`)."""
+    return document_import.import_documents(spark, store_dir, export)
+
+
 def upload_stream_ingest(spark: SparkSession, arrivals_dir: str, store_dir: str,
                          state_dir: str) -> DataFrame:
     return _streaming.upload_stream_ingest(spark, arrivals_dir, store_dir, state_dir)

@@ -234,11 +234,16 @@ class Store:
             store._cache[name] = read_table(spark, store.root, name) if table_path(store.root, name) else None
         return store
 
+    def folder_of(self, name: str) -> str:
+        """Where a table's files lie; an import puts the registry of datasets beside the rows it brings."""
+        moved = name in FACT_TABLES or name == "datasets" and table_path(self.data_root, name)
+        return self.data_root if moved else self.root
+
     def table(self, name: str) -> DataFrame:
         if name in VERSION_TABLES and self._cache.get(name) is None:
             return self.spark.createDataFrame([], SCHEMAS[name])
         if name not in self._cache:
-            df = read_table(self.spark, self.data_root if name in FACT_TABLES else self.root, name)
+            df = read_table(self.spark, self.folder_of(name), name)
             if name in FACT_TABLES or name == "upload_errors":
                 df = self._visible(df, clearing=name in FACT_TABLES)
             elif name == "datasets":
