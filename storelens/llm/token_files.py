@@ -36,25 +36,28 @@ MAX_BITS = 18
 STRIDE = 256
 BLOCK_TOKENS = 1 << 18
 CACHED_WORDS = 1 << 19
-#: White space and the word after it, without the punctuation that follows letters. No token reaches across the
-#: start of such a run. Apostrophes stay with their word, since "'s" and the like are tokens of their own.
-RUN = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W\d_]++(?=[!-&(-/:-@])|[\S\x1c-\x1f]+)|\s+")
+#: White space and the letters and digits after it, or whatever else follows up to the next white space. No token
+#: reaches across the start of such a run; "'s" and the like stay whole.
+RUN = re.compile(r"[^\S\x1c-\x1f]*+(?:[^\W_]++|[\S\x1c-\x1f]++)|\s+")
 
 
 @lru_cache(maxsize=1)
 def _tokenizer(model: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
-    return Tokenizer.from_str(model), {}
+    return Tokenizer.from_str(model), [{}, {}]
 
 
 def _encode(model: str, texts: list[str | None]) -> list[bytes]:
     """Ids of each text as 32-bit little-endian integers; words seen before are not encoded again."""
-    tokenizer, known = _tokenizer(model)
-    if len(known) > CACHED_WORDS:
-        known.clear()
+    tokenizer, cache = _tokenizer(model)
+    if len(cache[0]) > CACHED_WORDS:
+        cache[:] = {}, cache[0]  # words met again move back from the older half, so frequent ones stay
+    known, older = cache
     runs = [RUN.findall(t) if t else [] for t in texts]
-    new = list(set().union(*runs).difference(known))
+    missing = set().union(*runs).difference(known)
+    new = list(missing.difference(older))
+    known.update((word, older[word]) for word in missing.difference(new))
     for start in range(0, len(new), 10_000):
         some = new[start:start + 10_000]
         for word, coded in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
@@ -148,29 +151,30 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(0, np.int64)
         for batch in batches:
             coded = _encode(model.value, batch["text"].tolist())
+            own = np.bincount(np.frombuffer(b"".join([*coded, end * len(coded)]), "<u4"), minlength=len(total))
+            own[:len(total)] += total
+            total = own
             # Two bytes hold most vocabularies' ids; a document with larger ones keeps four.
             ids = [np.frombuffer(c + end, "<u4") for c in coded]
-            yield pd.DataFrame({"doc": batch["doc"], "wide": [bool(x.max() > 0xFFFF) for x in ids],
-                                "ids": [x.astype("<u4" if x.max() > 0xFFFF else "<u2").tobytes() for x in ids]})
-
+            wide = [bool(x.max() > 0xFFFF) for x in ids]
+            yield pd.DataFrame({"doc": batch["doc"], "wide": wide, "counts": None,
+                                "ids": [x.astype("<u4" if w else "<u2").tobytes() for w, x in zip(wide, ids)]})
+        some = np.flatnonzero(total)
+        yield pd.DataFrame({"doc": pd.array([None], "Int64"), "wide": [None], "ids": [None],
+                            "counts": [[{"id": i, "n": n} for i, n in zip(some.tolist(), total[some].tolist())]]})
+
+    # Each task adds a last row without ids: how often it met each id.
     plain = new_folder(spark, "token-ids")
-    rows.mapInPandas(encode, "doc long, wide boolean, ids binary").write.option("compression", "zstd").parquet(plain)
-    coded = spark.read.parquet(plain)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            total = np.zeros(0, np.int64)
-            for wide, ids in zip(batch["wide"], batch["ids"]):
-                own = np.bincount(np.frombuffer(ids, "<u4" if wide else "<u2"), minlength=len(total))
-                own[:len(total)] += total
-                total = own
-            some = np.flatnonzero(total)
-            yield pd.DataFrame({"id": some, "n": total[some]})
+    rows.mapInPandas(encode, "doc long, wide boolean, ids binary, counts array<struct<id: long, n: long>>") \
+        .write.option("compression", "zstd").parquet(plain)
+    written = spark.read.parquet(plain)
+    coded = written.where("ids is not null").select("doc", "wide", "ids")
 
     # One row per id of the vocabulary, whatever the corpus.
-    counts = coded.mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = written.select(F.inline("counts")).groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     ids = counts["id"].to_numpy(np.int64)
     bits = code_lengths(counts["n"].to_numpy(np.int64))
     spark.createDataFrame(pd.DataFrame({"id": ids, "bits": bits}), "id long, bits long").coalesce(1) \
