@@ -21,9 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import stored
@@ -32,64 +31,88 @@ LENGTH = 200
 WINDOW = 128
 SURE = LENGTH - WINDOW + 1  # bytes from the anchor on that all its strings share
 PLACE_BITS = np.uint64(31)
+GROUP_BYTES = 1 << 17  # short texts are hashed together, in arrays that fit a processor's cache
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor places, and the first and last start of the strings each stands for."""
-    n = len(data) - LENGTH + 1
-    if n <= 0:
-        return (np.zeros(0, np.int64),) * 3
-    word = np.zeros(len(data) + 16, np.uint64)
+def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    mixed = a * np.uint64(0x9E3779B97F4A7C15) ^ b * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _hashes(data: bytes) -> dict[int, np.ndarray]:
+    """For 8, 16, 32, 64 and 128 bytes: a hash of the string of that length at every place; 0 holds the 8 bytes themselves."""
+    word = np.zeros(len(data) + 2 * LENGTH, np.uint64)
     word[:len(data)] = np.frombuffer(data, np.uint8)
     for size in (1, 2, 4):
         word[:-size] |= word[size:] << np.uint64(8 * size)
-    mixed = word[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ word[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    found = {0: word, 8: _mix(word, word >> np.uint64(32))}
+    for size in (8, 16, 32, 64):
+        found[2 * size] = _mix(found[size][:-size], found[size][size:])
+    return found
+
+
+def _anchors(hashes: dict[int, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor places, and the first and last start of the strings each stands for, in texts at ``starts`` to ``ends``."""
+    n = int(ends[-1])
     # The place in the low bits makes the first of equal hashes the least.
-    least = (mixed >> PLACE_BITS << PLACE_BITS | np.arange(len(mixed), dtype=np.uint64))[:n + WINDOW - 1]
+    least = hashes[16][:n + WINDOW - 1]
+    least = least >> PLACE_BITS << PLACE_BITS | np.arange(len(least), dtype=np.uint64)
     size = 1
     while size < WINDOW:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
-    at = (least & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    return at[first], first, np.append(first[1:], n) - 1
+    # Strings end where their text does.
+    places = _ranges(starts, ends - LENGTH)
+    at = (least[places] & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    new = np.flatnonzero(np.diff(at, prepend=-1))
+    return at[new], places[new], np.append(places[new[1:] - 1], places[-1:])
 
 
-def _signed(values: list[int]) -> np.ndarray:
-    return np.array(values, np.uint64).view(np.int64)
+def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` to its ``last``, one range after another."""
+    sizes = np.maximum(last - first + 1, 0)
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _groups(texts: pd.Series) -> Iterator[tuple[np.ndarray, dict[int, np.ndarray], np.ndarray, np.ndarray]]:
+    """Texts of a batch in groups: their rows, the hashes of the joined bytes, and where each text starts and ends."""
+    rows, parts, size = [], [], 0
+    for row, text in enumerate(texts):
+        rows.append(row)
+        parts.append(text.encode())
+        size += len(parts[-1])
+        if size >= GROUP_BYTES or row == len(texts) - 1:
+            ends = np.cumsum([len(p) for p in parts])
+            yield np.array(rows), _hashes(b"".join(parts)), np.append(0, ends[:-1]), ends
+            rows, parts, size = [], [], 0
 
 
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    digest = xxhash.xxh3_64_intdigest
     for batch in batches:
-        ids, firsts, lasts, keys, around = [], [], [], [], []
-        for i, text in zip(batch["id"], batch["text"]):
-            data = text.encode() if text else b""
-            at, first, last = (x.tolist() for x in anchors(data))
-            ids += [i] * len(at)
-            firsts += first
-            lasts += last
-            keys += [digest(data[a:a + SURE]) for a in at]
-            around += [digest(data[a:b + LENGTH]) for a, b in zip(first, last)]
-        yield pd.DataFrame({"id": pd.Series(ids, dtype=batch["id"].dtype), "first": firsts, "last": lasts,
-                            "key": _signed(keys), "around": _signed(around)})
+        for rows, hashes, starts, ends in _groups(batch["text"]):
+            at, first, last = _anchors(hashes, starts, ends)
+            text = np.searchsorted(ends, first, "right")
+            size, long = last - first + LENGTH, hashes[128]
+            around = _mix(_mix(long[first], long[first + np.minimum(128, size - 128)]),
+                          _mix(long[first + size - 128], size.astype(np.uint64)))
+            yield pd.DataFrame({
+                "id": batch["id"].take(rows[text]).array, "first": first - starts[text], "last": last - starts[text],
+                "key": _mix(hashes[64][at], hashes[64][at + SURE - 64]).view(np.int64), "around": around.view(np.int64)})
 
 
 def _suffix_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The strings at the edges: leading 8 bytes in sortable form, a digest of the whole, and the place."""
-    digest = xxhash.xxh3_64_intdigest
     for batch in batches:
-        ids, places, lead, rest = [], [], [], []
-        for i, text, edges in zip(batch["id"], batch["text"], batch["edges"]):
-            data = text.encode()
-            own = [p for e in edges for p in range(e["first"], e["last"] + 1)]
-            ids += [i] * len(own)
-            places += own
-            lead += [int.from_bytes(data[p:p + 8], "big") for p in own]
-            rest += [digest(data[p:p + LENGTH]) for p in own]
-        yield pd.DataFrame({"id": pd.Series(ids, dtype=batch["id"].dtype), "first": places, "lead": _signed(lead),
-                            "rest": _signed(rest)})
+        for rows, hashes, starts, _ in _groups(batch["text"]):
+            edges = [np.asarray(batch["edges"].iat[row], np.int64) for row in rows]
+            sizes = [len(e) for e in edges]
+            packed, base = np.concatenate(edges), np.repeat(starts, sizes)
+            first, last = packed >> 32, packed & 0xFFFFFFFF
+            places = _ranges(first + base, last + base)
+            yield pd.DataFrame({
+                "id": batch["id"].take(np.repeat(np.repeat(rows, sizes), last - first + 1)).array,
+                "first": _ranges(first, last), "lead": hashes[0][places].byteswap().view(np.int64),
+                "rest": _mix(hashes[128][places], hashes[128][places + LENGTH - 128]).view(np.int64)})
 
 
 def _mark_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,6 +133,11 @@ def _mark_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held.assign(part=part, again=held_again)
 
 
+def _packed() -> Column:
+    """A range of places as one number, which Python reads in arrays."""
+    return F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
+
+
 def repeated_starts(texts: DataFrame) -> DataFrame:
     """``(id, first, last)``: ranges of places in ``texts(id, text)`` where a repeated string starts."""
     kind = texts.schema["id"].dataType.simpleString()
@@ -122,7 +150,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     whole = found.join(classes.where("n > 1").select("key", "around"), ["key", "around"]).select("id", "first", "last")
 
     edges = stored(classes.where("mixed").select("one.*").groupBy("id")
-                   .agg(F.collect_list(F.struct("first", "last")).alias("edges")), "edges")
+                   .agg(F.collect_list(_packed()).alias("edges")), "edges")
     suffixes = (texts.dropDuplicates(["id"]).join(edges, "id")
                 .mapInPandas(_suffix_rows, f"id {kind}, first int, lead long, rest long"))
     marked = stored(
@@ -150,20 +178,22 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     spans = repeated_starts(texts.where("id is not null and text is not null")).groupBy("id") \
-        .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+        .agg(F.collect_list(_packed()).alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
     def keep(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for t, own in zip(text, spans):
-            data, parts, at, runs = (t or "").encode(), [], 0, 0
-            for start, end in sorted((s["first"], s["last"] + LENGTH) for s in (own if own is not None else ())):
-                if start > at or not runs:
-                    runs += 1
-                    parts.append(data[at:start])
-                at = max(at, end)
+            data, parts, at = (t or "").encode(), [], 0
+            ranges = np.sort(np.asarray(own if own is not None else (), np.int64))
+            starts, ends = ranges >> 32, np.maximum.accumulate((ranges & 0xFFFFFFFF) + LENGTH)
+            # A run ends before the first range that starts behind all earlier ones.
+            new = np.flatnonzero(np.append(True, starts[1:] > ends[:-1])[:len(ranges)])
+            for start, end in zip(starts[new].tolist(), np.append(ends[new[1:] - 1], ends[-1:]).tolist()):
+                parts.append(data[at:start])
+                at = end
             left = b"".join([*parts, data[at:]])
-            rows.append((len(data), len(data) - len(left), runs, left, hashlib.sha256(left).hexdigest()))
+            rows.append((len(data), len(data) - len(left), len(parts), left, hashlib.sha256(left).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
     return texts.join(spans, "id", "left").select(F.col("id").alias(id_col), keep("text", "spans").alias("k")) \
