@@ -142,19 +142,22 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     """``(id, first, last)``: ranges of places in ``texts(id, text)`` where a repeated string starts."""
     kind = texts.schema["id"].dataType.simpleString()
     found = texts.mapInPandas(_anchor_rows, f"id {kind}, first int, last int, key long, around long")
-    alike = (found.groupBy("key", "around").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "last")).alias("one")))
-    several = alike.groupBy("key").agg(F.min("around").alias("low"), F.max("around").alias("high"), F.sum("n").alias("n")) \
-        .where("n > 1").select("key", (F.col("low") != F.col("high")).alias("mixed"))
-    classes = stored(alike.join(several, "key").select("key", "around", "n", "mixed", "one"), "classes")
+    # Any row of a class stands for it; first() takes its columns from one row, without the sort that structs need.
+    one = ["id", "first", "last"]
+    alike = found.groupBy("key", "around").agg(F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in one))
+    # Counting over all of these columns lets both uses of the classes read the same shuffle.
+    several = alike.groupBy("key").agg(F.count_if(F.col("id").isNotNull() & F.col("first").isNotNull() & F.col("last").isNotNull())
+                                       .alias("kinds"), F.sum("n").alias("n")) \
+        .where("n > 1").select("key", (F.col("kinds") > 1).alias("mixed"))
+    classes = stored(alike.join(several, "key").select("key", "around", "n", "mixed", *one), "classes")
     whole = found.join(classes.where("n > 1").select("key", "around"), ["key", "around"]).select("id", "first", "last")
 
-    edges = stored(classes.where("mixed").select("one.*").groupBy("id")
+    edges = stored(classes.where("mixed").groupBy("id")
                    .agg(F.collect_list(_packed()).alias("edges")), "edges")
     suffixes = (texts.dropDuplicates(["id"]).join(edges, "id")
                 .mapInPandas(_suffix_rows, f"id {kind}, first int, lead long, rest long"))
     marked = stored(
-        suffixes.repartitionByRange("lead", "rest", "id", "first").sortWithinPartitions("lead", "rest", "id", "first")
+        suffixes.repartitionByRange("lead", "rest", "id", "first").sortWithinPartitions("lead", "rest")
         .mapInPandas(_mark_neighbours, f"id {kind}, first int, lead long, rest long, part int, again boolean"), "suffixes")
     # Two rows per bucket: the same string on both sides of a boundary.
     ends = marked.groupBy("part").agg(F.min(F.struct("lead", "rest", "id", "first")).alias("a"),
