@@ -35,7 +35,7 @@ from storelens.llm.tables import new_folder
 MAX_BITS = 18
 STRIDE = 256
 BLOCK_TOKENS = 1 << 18
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18  # in each half of the cache
 #: White space and the letters and digits after it, or whatever else follows up to the next white space. No token
 #: reaches across the start of such a run; "'s" and the like stay whole.
 RUN = re.compile(r"[^\S\x1c-\x1f]*+(?:[^\W_]++|[\S\x1c-\x1f]++)|\s+")
