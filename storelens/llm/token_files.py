@@ -154,9 +154,11 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
         total = np.zeros(0, np.int64)
         for batch in batches:
             coded = _encode(model.value, batch["text"].tolist())
-            own = np.bincount(np.frombuffer(b"".join([*coded, end * len(coded)]), "<u4"), minlength=len(total))
-            own[:len(total)] += total
-            total = own
+            for start in range(0, len(coded), 200):
+                some = coded[start:start + 200]
+                own = np.bincount(np.frombuffer(b"".join([*some, end * len(some)]), "<u4"), minlength=len(total))
+                own[:len(total)] += total
+                total = own
             # Two bytes hold most vocabularies' ids; a document with larger ones keeps four.
             ids = [np.frombuffer(c + end, "<u4") for c in coded]
             wide = [bool(x.max() > 0xFFFF) for x in ids]
