@@ -5,11 +5,10 @@ a few character edits of it: one for short lines, and one more each time the
 length doubles. Equal lines of any length are found by hash; blank ones stay,
 since they only part paragraphs. For nearly equal ones, a line
 with ``k`` allowed edits is cut into ``k + 1`` segments: whatever the edits,
-one segment survives them. Segments are filed by line length, and each line
+one segment survives them. Segments are filed by a band of line lengths, and each line
 looks up its own substrings at the few places where a surviving segment of an
 equally long or slightly shorter line can stand. Lines that meet this way are
-verified with a bit-parallel edit distance that follows only the diagonals
-within ``k`` of the main one.
+verified with an edit distance that follows only the diagonals within ``k`` of the main one.
 
 Everything is a DataFrame expression; pairs of lines meet as hashes, not as text.
 """
@@ -24,58 +23,10 @@ from pyspark.sql import functions as F
 from storelens.llm.tables import stored
 
 
-def within_edits(a: Column, b: Column, limit: int) -> Column:
-    """True if two character arrays are within ``limit`` edits.
-
-    Each step moves one character along ``b`` and one row down the table of
-    distances, whose vertical differences inside the band sit in two
-    integers (+1 bits and -1 bits). ``a`` must be at most ``limit`` longer or
-    shorter than ``b``; other pairs give false.
-    """
-    width = 2 * limit + 2
-    full, top = (1 << width) - 1, 1 << (width - 1)
-    turn = lambda x: x.bitwiseXOR(F.lit(full))
-    la, lb = F.size(a), F.size(b)
-
-    def step(s: Column, i: Column) -> Column:
-        match = F.lit(0)
-        for bit in range(width):
-            at = i + (limit + 1 - width + bit)
-            match = match + F.when((at >= 0) & (F.get(a, F.greatest(at, F.lit(0))) == F.get(b, i)),
-                                   1 << bit).otherwise(0)
-        return F.struct(s["vp"].alias("vp"), s["vn"].alias("vn"), s["d"].alias("d"), match.alias("m"), i.alias("i"))
-
-    def zeros(s: Column) -> Column:
-        carry = (s["m"].bitwiseAND(s["vp"]) + s["vp"]).bitwiseAND(F.lit(full))
-        return F.struct(s["vp"], s["vn"], s["d"], s["i"],
-                        carry.bitwiseXOR(s["vp"]).bitwiseOR(s["m"]).bitwiseOR(s["vn"]).alias("z"))
-
-    def sides(s: Column) -> Column:
-        return F.struct(s["d"], s["i"], s["z"],
-                        s["vn"].bitwiseOR(turn(s["z"].bitwiseOR(s["vp"]))).alias("hp"),
-                        s["z"].bitwiseAND(s["vp"]).alias("hn"))
-
-    def move(s: Column) -> Column:
-        down = F.shiftright(s["z"], 1)
-        # Past the last row of a, the corner of the band runs along that row.
-        row = F.call_function("shiftright", F.lit(top), F.greatest(s["i"] + limit - la + 1, F.lit(0)))
-        bit = lambda x: F.when(x.bitwiseAND(row) != 0, 1).otherwise(0)
-        d = s["d"] + F.when(s["i"] + limit < la, 1 - bit(s["z"])).otherwise(bit(s["hp"]) - bit(s["hn"]))
-        return F.struct(s["hn"].bitwiseOR(turn(down.bitwiseOR(s["hp"]))).alias("vp"),
-                        down.bitwiseAND(s["hp"]).alias("vn"), d.alias("d"))
-
-    def let(value: Column, then) -> Column:
-        """``then(value)`` with ``value`` worked out once."""
-        return F.get(F.transform(F.array(value), then), F.lit(0))
-
-    start = F.struct(F.lit(full ^ ((1 << (limit + 1)) - 1)).cast("long").alias("vp"),
-                     F.lit(0).cast("long").alias("vn"), F.lit(limit).alias("d"))
-    distance = F.aggregate(
-        F.sequence(F.lit(0), lb - 1), start,
-        lambda s, i: let(let(let(step(s, i), zeros), sides), move), lambda s: s["d"])
-    # The band needs more rows than edits; the few shorter strings are compared directly.
-    tiny = F.levenshtein(F.array_join(a, ""), F.array_join(b, "")) <= limit
-    return F.when(F.abs(la - lb) > limit, False).when(la <= limit, tiny).otherwise(distance <= limit)
+def within_edits(a: Column, b: Column, limit: int | Column) -> Column:
+    """True if two texts, each given as an array of its characters or longer pieces, are within ``limit`` edits."""
+    limit = limit if isinstance(limit, Column) else F.lit(limit)
+    return F.call_function("levenshtein", F.array_join(a, ""), F.array_join(b, ""), limit) >= 0
 
 
 def _blank(line: Column) -> Column:
@@ -89,28 +40,51 @@ def _allowed(max_edits: int | None, min_chars: int) -> Callable[[Column], Column
     return lambda length: F.length(F.bin(F.floor(length / min_chars)))  # binary digits count the doublings
 
 
-def _keys(line: Column, length: Column, limit: Column, allowed: Callable[[Column], Column]) -> tuple[Column, Column]:
-    """Hashes of a line's segments, and hashes of where segments of an equally long or shorter near line can stand.
+def _band(length: Column, min_chars: int) -> Column:
+    """The shortest length of the band that ``length`` is in: eight bands between a length and its double."""
+    base = F.lit(min_chars) * F.pow(F.lit(2), F.length(F.bin(F.floor(length / min_chars))) - 1)
+    return F.ceil(base * (1 + F.floor(8 * (length - base) / base) / 8)).cast("int")
+
+
+def _word_bits(line: Column) -> Column:
+    """64 bits, one set for each word. An edit changes, parts or joins words: three in all, so at most three bits."""
+    return F.aggregate(F.split(line, " "), F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))))
+
 
-    Of the edits before a surviving segment and those behind it, either side
-    bounds how far the segment moved; the first segment that survives within
-    both bounds is enough.
+def _segment(i: Column, shift: Column) -> Column:
+    """Hash of what stands where segment ``i`` of a line of ``band`` with ``edits`` allowed edits does, moved by ``shift``."""
+    width = F.floor(F.col("band") / (F.col("edits") + 1)).cast("int")
+    start = F.when(2 * i <= F.col("edits"), width * i).otherwise(F.col("size") - width * (F.col("edits") + 1 - i))
+    return F.xxhash64(i, "band", F.substr("line", start + shift + 1, width)).alias("key")
+
+
+def _filed(lines: DataFrame) -> DataFrame:
+    """A key for each segment of every line.
+
+    All lines of a band have segments of one width, the first half counted from
+    the start of the line and the others from its end.
     """
-    def key(size: Column, limit: Column, i: Column, shift: Column) -> Column:
-        start = F.floor(size * i / (limit + 1)).cast("int")
-        end = F.floor(size * (i + 1) / (limit + 1)).cast("int")
-        return F.xxhash64(i, size, F.substr(line, start + 1 + shift, end - start))
+    return (lines.withColumn("edits", F.col("limit")).withColumn("i", F.explode(F.sequence(F.lit(0), "edits")))
+            .select("x", _segment(F.col("i"), F.lit(0))))
 
-    def places(s: Column) -> Column:
-        less, limit = s["less"], s["limit"]
-        return F.flatten(F.transform(F.sequence(F.lit(0), limit), lambda i: F.transform(
-            F.sequence(F.greatest(-i, less - limit + i), F.least(i, less + limit - i)),
-            lambda shift: key(s["size"], limit, i, shift))))
 
-    sizes = F.transform(F.sequence(F.lit(0), limit), lambda less: F.struct(
-        less.alias("less"), (length - less).alias("size"), allowed(length - less).alias("limit")))
-    own = F.transform(F.sequence(F.lit(0), limit), lambda i: key(length, limit, i, F.lit(0)))
-    return own, F.flatten(F.transform(F.filter(sizes, lambda s: s["less"] <= s["limit"]), places))
+def _looked_up(lines: DataFrame, allowed: Callable[[Column], Column], min_chars: int) -> DataFrame:
+    """A key for each place where a segment of an equally long or shorter near line can stand.
+
+    Of ``k + 1`` segments, some number ``i`` survives with ``i`` edits before it and
+    at most ``k - i`` behind it, which bounds how far it moved from either end.
+    """
+    less = F.col("less")
+    shorter = (lines.drop("band").withColumn("less", F.explode(F.sequence(F.lit(0), "limit")))
+               .withColumns({"band": _band(F.col("size") - less, min_chars), "last": _band(F.col("size") - less + 1, min_chars),
+                             "edits": allowed(F.col("size") - less)})
+               # Lines of nearly one length mostly share a band, which is looked up once.
+               .where((less == 0) | (F.col("size") - less >= min_chars) & (F.col("band") != F.col("last"))))
+    moved = F.least("i", F.col("edits") - F.col("i"))
+    return (shorter.withColumn("i", F.explode(F.sequence(F.lit(0), "edits")))
+            .withColumn("shift", F.explode(F.sequence(-moved, moved)))
+            .select("x", _segment(F.col("i"), F.col("shift"))))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -133,30 +107,34 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("id", "lines", F.explode("places").alias("place"))
         .select(F.struct("id", "place.n").alias("x"), F.get("lines", F.col("place.n")).alias("line"), "place.h")
         .where(F.xxhash64("line") == F.col("h")).withColumn("size", F.length("line"))
-        .select("x", "line", "size", allowed(F.col("size")).alias("limit")), "compared")
-    own, sought = _keys(F.col("line"), F.col("size"), F.col("limit"), allowed)
-    filed = compared.select("x", F.explode(own).alias("key"))
-    looked_up = compared.select("x", F.explode(sought).alias("key"))
+        .select("x", "line", "size", allowed(F.col("size")).alias("limit"), _band(F.col("size"), min_chars).alias("band")),
+        "compared")
+    filed, looked_up = _filed(compared), _looked_up(compared, allowed, min_chars)
 
     # Most keys lead a line to itself alone. The others are kept with their lines, never as pairs.
     used = filed.groupBy("key").agg(F.min("x").alias("low"), F.max("x").alias("high"))
     meets = stored(looked_up.join(used, "key").where("low <> x or high <> x").select("key", "x"), "meets")
     met = stored(filed.join(meets.select("key").distinct(), "key", "left_semi"), "met")
-    words = F.array_distinct(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
     details = stored(
         compared.join(meets.select("x").union(met.select("x")).distinct(), "x", "left_semi")
-        .select("x", F.split("line", "").alias("chars"), words.alias("words"), "limit"), "details")
-    a, b = (side.join(details, "x").select(*(F.col(c).alias(f"{name}_{c}") for c in ("key", "x", "chars", "words", "limit")))
-            for side, name in ((met, "a"), (meets, "b")))
-    # An edit changes two words at most, which is quicker to see than the exact distance.
-    limit, near = F.col("a_limit"), F.lit(False)
-    for (edits,) in details.select("limit").distinct().collect():  # a few: one for each doubling of the length
-        near = F.when(limit == edits, within_edits(F.col("a_chars"), F.col("b_chars"), edits)).otherwise(near)
-    near = ((F.size(F.array_except("a_words", "b_words")) <= 2 * limit)
-            & (F.size(F.array_except("b_words", "a_words")) <= 2 * limit) & near)
-    same = F.col("a_key") == F.col("b_key")
-    later = (b.join(a, same & (F.col("a_x") < F.col("b_x")) & near, "left_semi").select(F.col("b_x").alias("x"))
-             .union(a.join(b, same & (F.col("b_x") < F.col("a_x")) & near, "left_semi").select("a_x")))
+        .select("x", "line", "size", "limit", "band", _word_bits(F.col("line")).alias("words")), "details")
+
+    def side(name: str, keys: DataFrame) -> DataFrame:
+        rows = keys.groupBy("x").agg(F.collect_set("key").alias("keys")).join(details, "x").withColumn("key", F.explode("keys"))
+        return rows.select(*(F.col(c).alias(f"{name}_{c}") for c in rows.columns))
+
+    a, b = side("a", met), side("b", meets)
+    # Lines that share several keys are compared at one of them. Lengths and word bits tell most
+    # other lines apart before their texts are compared.
+    once = ((F.col("a_key") == F.col("b_key"))
+            & (F.abs(F.col("a_size") - F.col("b_size")) <= F.col("a_limit"))
+            & (F.bit_count(F.col("a_words").bitwiseXOR(F.col("b_words"))) <= 3 * F.col("a_limit"))
+            & (F.col("a_key") == F.array_min(F.array_intersect("a_keys", "b_keys"))))
+    near = once & within_edits(F.array("a_line"), F.array("b_line"), F.col("a_limit"))
+    # Lines of one band look each other up, so the earlier one needs to do so only from a higher band.
+    later = (b.join(a, (F.col("a_x") < F.col("b_x")) & near, "left_semi").select(F.col("b_x").alias("x"))
+             .union(a.join(b, (F.col("b_x") < F.col("a_x")) & (F.col("a_band") < F.col("b_band")) & near, "left_semi")
+                    .select("a_x")))
     near = later.distinct().select("x.id", "x.n")
     return (distinct.select("id", "n").join(near, ["id", "n"], "left_anti")
             .groupBy("id").agg(F.sort_array(F.collect_list("n")).alias("kept")))

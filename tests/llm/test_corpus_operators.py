@@ -399,6 +399,25 @@ def test_longer_lines_may_differ_in_more_edits(spark):
     assert {r.doc_id: r.n_removed == 1 for r in out} == want and 50 < sum(want.values()) < 180
 
 
+def test_near_lines_meet_although_few_places_are_looked_up(spark):
+    """Edited lines made up for the test; five edits are allowed from 480 characters on."""
+    pick, rows = random.Random(6), []
+    for group in range(40):
+        line = prose(group, 400).replace("\n", " ")[:480 + 3 * group]
+        for side in (0, 1):
+            chars = list(line)
+            for _ in range(5 * side):
+                chars.insert(pick.randrange(len(chars)), pick.choice("XYZ "))
+            rows.append((2 * group + side, "".join(chars)))
+    lines = spark.createDataFrame(rows, "x long, line string").withColumn("size", F.length("line"))
+    allowed = line_dedup._allowed(None, 30)
+    lines = lines.select("*", allowed(F.col("size")).alias("limit"), line_dedup._band(F.col("size"), 30).alias("band"))
+    looked_up = line_dedup._looked_up(lines, allowed, 30)
+    met = line_dedup._filed(lines).select(F.col("x").alias("a"), "key").join(looked_up, "key").where("x = a + 1 and a % 2 = 0")
+    assert met.select("x").distinct().count() == 40
+    assert looked_up.count() < 25 * len(rows)
+
+
 def test_sentencepiece_ids_equal_the_library(docs, texts, tokenizers):
     import sentencepiece
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
