@@ -66,7 +66,7 @@ def _filed(lines: DataFrame) -> DataFrame:
     the start of the line and the others from its end.
     """
     return (lines.withColumn("edits", F.col("limit")).withColumn("i", F.explode(F.sequence(F.lit(0), "edits")))
-            .select("x", _segment(F.col("i"), F.lit(0))))
+            .select("h", _segment(F.col("i"), F.lit(0))))
 
 
 def _looked_up(lines: DataFrame, allowed: Callable[[Column], Column], min_chars: int) -> DataFrame:
@@ -84,7 +84,7 @@ def _looked_up(lines: DataFrame, allowed: Callable[[Column], Column], min_chars:
     moved = F.least("i", F.col("edits") - F.col("i"))
     return (shorter.withColumn("i", F.explode(F.sequence(F.lit(0), "edits")))
             .withColumn("shift", F.explode(F.sequence(-moved, moved)))
-            .select("x", _segment(F.col("i"), F.col("shift"))))
+            .select("h", _segment(F.col("i"), F.col("shift"))))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -100,27 +100,29 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         lines.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
         .agg(F.min(F.struct("id", "n")).alias("x"), F.first(F.length("line") >= min_chars).alias("long"))
         .select("x.*", "h", "long"), "lines")
-    # Rows sharing an id can differ in a line; the hash tells which one is meant.
-    places = distinct.where("long").groupBy("id").agg(F.collect_list(F.struct("n", "h")).alias("places"))
-    compared = stored(
-        texts.join(places, "id").withColumn("lines", F.split("text", "\n"))
-        .select("id", "lines", F.explode("places").alias("place"))
-        .select(F.struct("id", "place.n").alias("x"), F.get("lines", F.col("place.n")).alias("line"), "place.h")
-        .where(F.xxhash64("line") == F.col("h")).withColumn("size", F.length("line"))
-        .select("x", "line", "size", allowed(F.col("size")).alias("limit"), _band(F.col("size"), min_chars).alias("band")),
-        "compared")
+    # Copies of a line have one hash and the same keys, so keys are made where the texts lie.
+    compared = lines.where(F.length("line") >= min_chars).select(F.xxhash64("line").alias("h"), "line") \
+        .withColumn("size", F.length("line")) \
+        .select("*", allowed(F.col("size")).alias("limit"), _band(F.col("size"), min_chars).alias("band"))
     filed, looked_up = _filed(compared), _looked_up(compared, allowed, min_chars)
 
     # Most keys lead a line to itself alone. The others are kept with their lines, never as pairs.
-    used = filed.groupBy("key").agg(F.min("x").alias("low"), F.max("x").alias("high"))
-    meets = stored(looked_up.join(used, "key").where("low <> x or high <> x").select("key", "x"), "meets")
-    met = stored(filed.join(meets.select("key").distinct(), "key", "left_semi"), "met")
+    used = filed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high"))
+    meets = stored(looked_up.join(used, "key").where("low <> h or high <> h").select("key", "h").distinct(), "meets")
+    met = stored(filed.join(meets.select("key").distinct(), "key", "left_semi").distinct(), "met")
+    # Only lines that meet others are fetched. Rows sharing an id can differ in a line; the hash tells which one is meant.
+    places = (distinct.join(meets.select("h").union(met.select("h")).distinct(), "h", "left_semi")
+              .groupBy("id").agg(F.collect_list(F.struct("n", "h")).alias("places")))
     details = stored(
-        compared.join(meets.select("x").union(met.select("x")).distinct(), "x", "left_semi")
-        .select("x", "line", "size", "limit", "band", _word_bits(F.col("line")).alias("words")), "details")
+        texts.join(places, "id").withColumn("lines", F.split("text", "\n"))
+        .select("id", "lines", F.explode("places").alias("place"))
+        .select(F.struct("id", "place.n").alias("x"), F.get("lines", F.col("place.n")).alias("line"), "place.h")
+        .where(F.xxhash64("line") == F.col("h")).withColumn("size", F.length("line"))
+        .select("x", "h", "line", "size", allowed(F.col("size")).alias("limit"), _band(F.col("size"), min_chars).alias("band"),
+                _word_bits(F.col("line")).alias("words")), "details")
 
     def side(name: str, keys: DataFrame) -> DataFrame:
-        rows = keys.groupBy("x").agg(F.collect_set("key").alias("keys")).join(details, "x").withColumn("key", F.explode("keys"))
+        rows = keys.groupBy("h").agg(F.collect_set("key").alias("keys")).join(details, "h").withColumn("key", F.explode("keys"))
         return rows.select(*(F.col(c).alias(f"{name}_{c}") for c in rows.columns))
 
     a, b = side("a", met), side("b", meets)
@@ -131,10 +133,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             & (F.bit_count(F.col("a_words").bitwiseXOR(F.col("b_words"))) <= 3 * F.col("a_limit"))
             & (F.col("a_key") == F.array_min(F.array_intersect("a_keys", "b_keys"))))
     near = once & within_edits(F.array("a_line"), F.array("b_line"), F.col("a_limit"))
-    # Lines of one band look each other up, so the earlier one needs to do so only from a higher band.
-    later = (b.join(a, (F.col("a_x") < F.col("b_x")) & near, "left_semi").select(F.col("b_x").alias("x"))
-             .union(a.join(b, (F.col("b_x") < F.col("a_x")) & (F.col("a_band") < F.col("b_band")) & near, "left_semi")
-                    .select("a_x")))
+    later = b.join(a, (F.col("a_x") < F.col("b_x")) & near, "left_semi").select(F.col("b_x").alias("x"))
+    # Lines of one band look each other up, so an earlier line needs to do so only if the other is in a lower band.
+    lower = a.where(_band(F.col("a_size") + F.col("a_limit"), min_chars) > F.col("a_band"))
+    higher = b.where(_band(F.greatest(F.col("b_size") - F.col("b_limit"), F.lit(min_chars)), min_chars) < F.col("b_band"))
+    later = later.union(lower.join(higher, (F.col("b_x") < F.col("a_x")) & (F.col("a_band") < F.col("b_band")) & near, "left_semi")
+                        .select("a_x"))
     near = later.distinct().select("x.id", "x.n")
     return (distinct.select("id", "n").join(near, ["id", "n"], "left_anti")
             .groupBy("id").agg(F.sort_array(F.collect_list("n")).alias("kept")))

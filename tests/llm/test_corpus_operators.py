@@ -409,12 +409,12 @@ def test_near_lines_meet_although_few_places_are_looked_up(spark):
             for _ in range(5 * side):
                 chars.insert(pick.randrange(len(chars)), pick.choice("XYZ "))
             rows.append((2 * group + side, "".join(chars)))
-    lines = spark.createDataFrame(rows, "x long, line string").withColumn("size", F.length("line"))
+    lines = spark.createDataFrame(rows, "h long, line string").withColumn("size", F.length("line"))
     allowed = line_dedup._allowed(None, 30)
     lines = lines.select("*", allowed(F.col("size")).alias("limit"), line_dedup._band(F.col("size"), 30).alias("band"))
     looked_up = line_dedup._looked_up(lines, allowed, 30)
-    met = line_dedup._filed(lines).select(F.col("x").alias("a"), "key").join(looked_up, "key").where("x = a + 1 and a % 2 = 0")
-    assert met.select("x").distinct().count() == 40
+    met = line_dedup._filed(lines).select(F.col("h").alias("a"), "key").join(looked_up, "key").where("h = a + 1 and a % 2 = 0")
+    assert met.select("h").distinct().count() == 40
     assert looked_up.count() < 25 * len(rows)
 
 
