@@ -8,14 +8,16 @@ Mahalanobis units away are rejected.
 
 The MCD is found by concentration steps, all of them DataFrame aggregates:
 from each of three starts, again and again take the ``CORE`` share of the group
-nearest to the centre and recompute mean and covariance from it, until no
-determinant falls any more. The start that ends with the smallest one wins. A
-group sends one partial sum per task through the shuffle, however large it is.
+nearest to the centre and recompute mean and covariance from it, until the
+determinant falls no more. The start that ends with the smallest one wins. A
+group sends partial counts and sums through the shuffle, however large it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.lineage import cut
@@ -31,6 +33,7 @@ MAX_REPEAT_PERCENT = 50
 CORE = 0.75  # share of a group that estimates its centre and spread
 CORE_SCALE = 1.49  # the covariance of that core, for four normal rates, against the whole
 MAX_STEPS = 20  # each step lowers the determinant or leaves it; few groups need ten
+RINGS = 256  # distances are told apart by a 256th of a doubling where a core ends
 MIN_GROUP = 40  # smaller groups are pooled with others of their language
 MAX_DISTANCE = 36.0  # squared Mahalanobis distance; four well-behaved rates stay far below
 FLOOR = 0.1  # least standard deviation of a rate, so that a nearly constant one rejects nobody
@@ -147,21 +150,37 @@ def _medians() -> list[Column]:
     return columns
 
 
+def _edges(measured: DataFrame) -> DataFrame:
+    """The ``ring`` that completes the nearest ``CORE`` share of each group, for each start.
+
+    Counts decide it, so equal distances always give the same ring, however the rows are spread over tasks.
+    """
+    rings = measured.groupBy("grp", "start", "ring").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("grp", "start")  # as many rows as there are rings, not texts
+    rings = rings.withColumns({"inside": F.sum("n").over(group.orderBy("ring")), "all": F.sum("n").over(group)})
+    return rings.where(F.col("inside") >= CORE * F.col("all")).groupBy("grp", "start").agg(F.min("ring").alias("edge"))
+
+
 def _estimate(judged: DataFrame) -> DataFrame:
     """Centre and covariance of the core with the smallest determinant, per group."""
-    model, before = stored(_factored(_starts(judged)), "starts"), None
+    model = stored(_factored(_starts(judged)).withColumn("spread", F.lit(float("inf"))), "starts")
+    settled = []
     for _ in range(MAX_STEPS):
-        measured = judged.join(model, "grp").select("grp", "start", *RATES, _distance().alias("d"))
-        edge = measured.groupBy("grp", "start").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
-        model = stored(_factored(measured.join(edge, ["grp", "start"]).where("d <= edge").groupBy("grp", "start")
-                                 .agg(*_covariance(CORE_SCALE))), "core")
-        if before is not None:
-            last = before.select("grp", "start", F.col("spread").alias("last"))
-            if model.join(last, ["grp", "start"]).where("spread < last - 1e-6").isEmpty():
-                break
-        before = model
-    best = model.groupBy("grp").agg(F.min_by("start", F.struct("spread", "start")).alias("start"))
-    return stored(model.join(best, ["grp", "start"]).drop("start", "spread"), "model")
+        ring = F.floor(F.log2(F.greatest(_distance(), F.lit(1e-9))) * RINGS)
+        measured = judged.join(model, "grp").select("grp", "start", "spread", *RATES, ring.alias("ring"))
+        # Written first, so that Spark knows how few edges there are and need not bring each group's texts together.
+        edges = stored(_edges(measured), "edges")
+        core = measured.join(edges, ["grp", "start"]).where("ring <= edge")
+        stepped = stored(_factored(core.groupBy("grp", "start").agg(F.max("spread").alias("last"), *_covariance(CORE_SCALE))),
+                         "core")
+        falling = F.col("spread") < F.col("last") - 1e-6
+        settled.append(stepped.where(~falling).drop("last"))
+        model = stepped.where(falling).drop("last")
+        if model.isEmpty():
+            break
+    models = reduce(DataFrame.unionByName, settled, model)
+    best = models.groupBy("grp").agg(F.min_by("start", F.struct("spread", "start")).alias("start"))
+    return stored(models.join(best, ["grp", "start"]).drop("start", "spread"), "model")
 
 
 def _grouped(rows: DataFrame, min_group: int) -> DataFrame:

@@ -330,6 +330,16 @@ def test_distances_match_the_best_core_of_all(spark):
     assert np.allclose(out.distance, np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread(core)), away))
 
 
+def test_a_large_group_settles_in_few_steps(spark, monkeypatch):
+    # Random rates made up for the test.
+    rates = [(F.randn(i) * (i + 1) / 5).alias(c) for i, c in enumerate(quality_rules.RATES)]
+    judged = quality_rules.stored(spark.range(40_000, numPartitions=40).select(F.array(F.lit("en")).alias("grp"), *rates))
+    written, write = [], quality_rules.stored
+    monkeypatch.setattr(quality_rules, "stored", lambda df, purpose: written.append(purpose) or write(df, purpose))
+    assert quality_rules._estimate(judged.repartition(40)).count() == 1
+    assert written.count("core") <= 8
+
+
 def test_filters_judge_rows_without_an_id_by_their_text(spark):
     rows = [(None, prose(1), "en", "s"), (None, "too short", "en", "s"), (3, prose(3), "en", "s"), (None, prose(3), None, None),
             (None, prose(4), "en", "s")]
