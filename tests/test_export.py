@@ -52,3 +52,11 @@ def test_a_busy_day_is_sorted_by_several_tasks(spark, sf001):
         spark.conf.set(joining, before)
     assert sum(shares) == 20_000
     assert max(shares) < 10_000
+
+
+def test_exported_rows_are_read_by_several_tasks(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "PART_ROWS", 1_000)
+    got = reports.export_order_details(_busy_day(spark, sf001), Filters(), f"{tmp_path}/export")
+    assert got.count() == 20_000
+    assert len(got.inputFiles()) >= 20
+    assert sum(1 for _ in open(f"{tmp_path}/export/order-details.csv")) == 20_001
