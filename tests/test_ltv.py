@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from helpers import d, m, registry, write_store
@@ -69,3 +72,22 @@ def test_leaves_predict_what_each_tenants_own_model_does(shops):
             assert mine.method == row.method and mine.actual_total_spent == row.actual_total_spent
             assert mine.predicted_future_spent == pytest.approx(row.predicted_future_spent, abs=0.011)
             assert mine.predicted_total_ltv == pytest.approx(row.predicted_total_ltv, abs=0.011)
+
+
+def test_all_tenants_are_fitted_by_the_same_few_jobs(spark, shops):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(None), default=-1)
+    ltv.fit_models(shops)
+    assert max(jobs(None)) - before < 60  # the trees of one model alone have 150 levels
+
+
+def test_trees_equal_those_of_mllib(spark):
+    rng = np.random.default_rng(5)
+    features = rng.integers(0, 8, (60, len(ltv.FEATURES))).astype(float)
+    spent = features @ [40.0, 7.0, 3.0, 1.0] + rng.random(60) * 50
+    rows = spark.createDataFrame([(Vectors.dense(x), float(y)) for x, y in zip(features, spent)], ["features", "label"])
+    theirs = GBTRegressor(maxIter=6, maxDepth=3, stepSize=ltv.LEARNING_RATE).fit(rows)
+    leaves = ltv.boosted_leaves(features, np.ones(60), spent, trees=6, depth=3)
+    for x in features:
+        mine = sum(value for _, _, low, high, value in leaves if all(a < v <= b for a, v, b in zip(low, x, high)))
+        assert mine == pytest.approx(theirs.predict(Vectors.dense(x)))
