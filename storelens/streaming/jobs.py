@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import money_sum, month_text
+from storelens.functions.lineage import stored
 from storelens.sources import ingest
 from storelens.sources.store import ORDER_LINES_SCHEMA, UPLOAD_LINES_SCHEMA, Store
 from storelens.sources.uploads import FILES
@@ -123,8 +124,9 @@ def _load_complete_uploads(store_dir: str, staging: str):
         batch.write.mode("append").partitionBy("upload_id").parquet(staging)
         # The ids of one batch, at most one per arrived file part, choose the staged folders to read.
         touched = [r[0] for r in batch.select("upload_id").distinct().collect()]
-        lines = (spark.read.schema(UPLOAD_LINES_SCHEMA).parquet(staging).where(F.col("upload_id").isin(touched))
-                 .dropDuplicates(["upload_id", "file", "line_no"]))
+        # Gathered once: staged lines lie in many small files.
+        lines = stored(spark.read.schema(UPLOAD_LINES_SCHEMA).parquet(staging).where(F.col("upload_id").isin(touched))
+                       .dropDuplicates(["upload_id", "file", "line_no"]))
         complete = (lines.groupBy("upload_id").agg(F.count_distinct("file").alias("_files"))
                     .where(F.col("_files") == len(FILES)).select("upload_id"))
         store = Store.open(spark, store_dir)
